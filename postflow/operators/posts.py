@@ -44,6 +44,7 @@ DERIVED: dict[str, tuple[str, ...]] = {
     "mentioned_user_ids": ("UserMentionEntities",),
     "word_count": ("Text",),
     "event_time": ("CreatedAt",),
+    "has_payload": ("Id",),
 }
 
 POST_COLUMNS: tuple[str, ...] = (
@@ -114,6 +115,8 @@ def project_posts(
             out.append(word_count(payload.getField("Text")).alias(name))
         elif name == "event_time":
             out.append(event_time(payload.getField("CreatedAt")).alias(name))
+        elif name == "has_payload":
+            out.append(payload.isNotNull().alias(name))
         else:
             raise ValueError(f"unknown post column {name!r}")
     return out

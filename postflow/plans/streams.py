@@ -195,7 +195,7 @@ def file_report_suite(spark: SparkSession, landing: str) -> DataFrame:
 
 def file_stream_posts(spark: SparkSession, landing: str) -> DataFrame:
     """Every line of a landing folder's files, flattened into the post table by a stream."""
-    posts = landing_posts_stream(spark, landing, POST_COLUMNS, ("file_path", "line_no"))
+    posts = landing_posts_stream(spark, landing, POST_COLUMNS, ("file_path", "line_no"), None)
     run = run_folder(spark, "file-posts")
     run_available(spark, _parquet_append(posts, f"{run}/output", f"{run}/checkpoint"), "file-posts")
     return spark.read.schema(posts.schema).parquet(f"{run}/output")
