@@ -133,3 +133,50 @@ def window_starts(t: dt.datetime | None, size_s: int = 300, slide_s: int = 60) -
         starts.append(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s))
         s -= slide_s
     return starts
+
+
+# Row-level views --------------------------------------------------------------------------
+
+
+def posts_of_messages(rows: list[dict]) -> list[dict]:
+    """Flat post rows of landed topic records, keeping partition, offset and arrival time."""
+    out = []
+    for r in rows:
+        payload = payload_of(decode(r["value"]))
+        post = flatten(payload)
+        post.update(
+            partition=r["partition"], offset=r["offset"], timestamp=r["timestamp"],
+            has_payload=payload is not None, payload=payload, value=r["value"],
+        )
+        out.append(post)
+    return out
+
+
+def valid(posts: list[dict]) -> list[dict]:
+    return [p for p in posts if p["text"] is not None and p["created_at_ms"] is not None]
+
+
+def windows_of(rows, key=lambda p: None, size_s=300, slide_s=60):
+    """Group rows by (window_start, key) for every window holding their event time."""
+    groups: dict = {}
+    for p in rows:
+        for start in window_starts(p["event_time"], size_s, slide_s):
+            groups.setdefault((start, key(p)), []).append(p)
+    return groups
+
+
+def activity(posts, column="repost_count", n=0, filtered=None):
+    rows = filtered if filtered is not None else [
+        p for p in valid(posts) if p[column] is not None and p[column] >= n
+    ]
+    out = {}
+    for (start, _), group in windows_of(rows).items():
+        out[start] = (
+            sum(p["word_count"] for p in group) / len(group),
+            sum(1 for p in group if p["post_id"] is not None),
+        )
+    return out
+
+
+def grouped_counts(rows, key, size_s=300, slide_s=60):
+    return {k: len(v) for k, v in windows_of(rows, key, size_s, slide_s).items()}
