@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -55,7 +56,10 @@ def supervise(spark: SparkSession, queries: Mapping[str, StreamingQuery]) -> Non
     pending = dict(queries)
     try:
         while pending:
-            spark.streams.awaitAnyTermination()
+            try:
+                spark.streams.awaitAnyTermination()
+            except StreamingQueryException:
+                pass  # the failed query is found and raised below
             spark.streams.resetTerminated()
             for name, query in list(pending.items()):
                 if query.isActive:
@@ -63,7 +67,7 @@ def supervise(spark: SparkSession, queries: Mapping[str, StreamingQuery]) -> Non
                 error = query.exception()
                 del pending[name]
                 if error is not None:
-                    raise RuntimeError(f"report stream {name!r} failed") from error
+                    raise RuntimeError(f"report stream {name!r} failed: {error}") from error
     finally:
         for query in pending.values():
             if query.isActive:
