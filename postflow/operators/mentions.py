@@ -34,15 +34,15 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_iterations: int = 300,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of the mention graph (self-mentions dropped), ranks summing to 1.
 
     Power iteration over DataFrames: each step joins the ranks to the normalised edges and
     sums contributions per target; the rank of authors who mention nobody is spread evenly.
-    Iteration stops when the L1 change falls below ``tolerance``. Every step is cached and
-    every ``checkpoint_every`` steps the ranks are checkpointed to the session's reliable
-    checkpoint folder, so lineage stays short and a lost executor recomputes little.
+    Iteration stops when the L1 change falls below ``tolerance``. Every step's ranks are
+    checkpointed to the session's reliable checkpoint folder: the plan of the next step
+    starts from stored ranks, so plans and lineage stay one step long and a lost executor
+    recomputes at most one step.
     """
     graph = edges.where(F.col("src_user_id") != F.col("dst_user_id"))
     out_weight = graph.groupBy("src_user_id").agg(F.sum("mentions").alias("out_weight"))
@@ -62,8 +62,7 @@ def pagerank(
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    previous = None
-    for step in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         contributions = shares.join(
             ranks.select(F.col("user_id").alias("src_user_id"), "rank"), "src_user_id"
         ).groupBy("dst_user_id").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
@@ -74,14 +73,11 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("previous_rank"),
         )
-        updated = updated.checkpoint() if step % checkpoint_every == 0 else updated.cache()
+        updated = updated.checkpoint()
         change, dangling_mass = updated.agg(
             F.sum(F.abs(F.col("rank") - F.col("previous_rank"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
         ranks = updated.select("user_id", "dangling", "rank")
         if change < tolerance:
             break
