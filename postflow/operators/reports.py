@@ -102,6 +102,14 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str | None]] = {
     "hashtag": (hashtag_counts, "hashtag"),
 }
 
+# Partitions for a report's streaming state. Ungrouped reports hold one row per open window
+# and the language report a few per window, so a few partitions serve any input volume;
+# reports keyed by free text (locations, hashtags) grow with the data and use the session's.
+STATE_PARTITIONS: dict[str, int | None] = {
+    "average": 2, "viral": 2, "favorite": 2, "influenced": 2, "retweet": 2, "language": 4,
+    "location": None, "hashtag": None,
+}
+
 # The six reports that run as concurrent streams in the streaming suite.
 STREAM_SUITE = ("average", "viral", "favorite", "influenced", "retweet", "language")
 BATCH_SUITE = tuple(REPORTS)

@@ -55,7 +55,8 @@ def append_report(spark: SparkSession, posts: DataFrame, name: str, job: str) ->
     """Run one suite report in append mode to a Parquet folder; return the emitted rows."""
     report = R.report(name, posts)
     run = run_folder(spark, job)
-    run_available(spark, _parquet_append(report, f"{run}/output", f"{run}/checkpoint"), job)
+    writer = _parquet_append(report, f"{run}/output", f"{run}/checkpoint")
+    run_available(spark, writer, job, state_partitions=R.STATE_PARTITIONS[name])
     return spark.read.schema(report.schema).parquet(f"{run}/output")
 
 
@@ -98,7 +99,7 @@ def stream_repost_update(spark: SparkSession, data_dir: str) -> DataFrame:
     report = R.report("retweet", topic_posts_stream(spark, _topic(data_dir)))
     run = run_folder(spark, "repost-update")
     writer = sinks.batch_folder_stream(report, f"{run}/output", f"{run}/checkpoint", "update")
-    run_available(spark, writer, "repost-update")
+    run_available(spark, writer, "repost-update", state_partitions=R.STATE_PARTITIONS["retweet"])
     batches = _batches(spark, f"{run}/output", report.schema)
     return sinks.latest_rows(batches, ["window_start", "window_end", "is_repost"])
 
@@ -108,7 +109,7 @@ def stream_language_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     report = R.report("language", topic_posts_stream(spark, _topic(data_dir)))
     run = run_folder(spark, "language-complete")
     writer = sinks.batch_folder_stream(report, f"{run}/output", f"{run}/checkpoint", "complete")
-    run_available(spark, writer, "language-complete")
+    run_available(spark, writer, "language-complete", state_partitions=R.STATE_PARTITIONS["language"])
     return sinks.last_batch(_batches(spark, f"{run}/output", report.schema))
 
 
@@ -172,7 +173,10 @@ def run_csv_suite(
     for name in names:
         report = R.report(name, posts)
         writer = sinks.csv_stream(report, f"{run}/output/{name}", f"{run}/checkpoint/{name}")
-        queries[name] = start(writer, f"{name}-{run.rsplit('-', 1)[-1]}", available_now=True)
+        queries[name] = start(
+            writer, f"{name}-{run.rsplit('-', 1)[-1]}", available_now=True,
+            state_partitions=R.STATE_PARTITIONS[name], spark=spark,
+        )
     supervise(spark, queries)
     parts = [
         R.tagged(name, sinks.read_csv(spark, f"{run}/output/{name}", _report_schema(name, posts)))
@@ -213,7 +217,10 @@ def landing_activity(
     """
     report = R.activity(landing_posts_stream(spark, landing))
     writer = _parquet_append(report, f"{run}/output", f"{run}/checkpoint")
-    run_available(spark, writer, f"landing-activity-{run.rsplit('-', 1)[-1]}", flush=flush)
+    run_available(
+        spark, writer, f"landing-activity-{run.rsplit('-', 1)[-1]}", flush=flush,
+        state_partitions=R.STATE_PARTITIONS["average"],
+    )
     return spark.read.schema(report.schema).parquet(f"{run}/output")
 
 

@@ -13,6 +13,23 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _with_conf(spark: SparkSession, settings: dict[str, str], action):
+    """Run ``action`` with session settings changed, restoring them afterwards.
+
+    A streaming query copies the session's settings when it starts, so settings in force
+    at ``start()`` stay with that query.
+    """
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        return action()
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def start(
@@ -20,19 +37,33 @@ def start(
     name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
+    spark: SparkSession | None = None,
 ) -> StreamingQuery:
-    """Start a query. ``available_now`` works off everything present, then stops."""
+    """Start a query. ``available_now`` works off everything present, then stops.
+
+    ``state_partitions`` sets how many partitions hold the query's aggregation state. It is
+    fixed by the first run of a checkpoint, and should follow the size of the state, not
+    of the input: a report with a few open windows needs very few, a report keyed by free
+    text needs many. None keeps the session's shuffle partitions.
+    """
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
+    if state_partitions and spark is not None:
+        return _with_conf(spark, {SHUFFLE_PARTITIONS: str(state_partitions)}, writer.start)
     return writer.start()
 
 
 def run_available(
-    spark: SparkSession, writer: DataStreamWriter, name: str | None = None, flush: bool = True
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    name: str | None = None,
+    flush: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process all available input, then stop; raises the query's error if it failed.
 
@@ -40,13 +71,11 @@ def run_available(
     emitting windows it closed. ``flush=False`` stops right after the last data batch, which
     is how a stream is paused so a later restart continues exactly as an unbroken run.
     """
-    previous = spark.conf.get(NO_DATA_BATCHES)
-    if not flush:
-        spark.conf.set(NO_DATA_BATCHES, "false")
-    try:
-        query = start(writer, name, available_now=True)
-    finally:
-        spark.conf.set(NO_DATA_BATCHES, previous)
+    settings = {} if flush else {NO_DATA_BATCHES: "false"}
+    query = _with_conf(
+        spark, settings,
+        lambda: start(writer, name, available_now=True, state_partitions=state_partitions, spark=spark),
+    )
     query.awaitTermination()
     return query
 
