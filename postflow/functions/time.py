@@ -1,7 +1,6 @@
 """Time rules of the post stream: event time from epoch milliseconds, and text epoch conversion.
 
-Both divide by 1000 toward zero. Going through a decimal and casting back to a long does that
-exactly, where floating-point division would lose digits and ``floor`` would round -1.5 to -2.
+Both divide by 1000 toward zero (``floor`` would turn -1.5 into -2).
 """
 
 from __future__ import annotations
@@ -29,9 +28,20 @@ def _col(c: Column | str) -> Column:
 
 
 def _div_1000_toward_zero(value: Column) -> Column:
+    """Decimal division toward zero, for text values that may exceed the long range."""
     return (value / F.lit(1000).cast("decimal(4,0)")).cast("long")
 
 
+def whole_seconds(ms: Column) -> Column:
+    """Epoch milliseconds divided by 1000 toward zero, as a long.
+
+    The remainder keeps the sign of ``ms``, so subtracting it truncates toward zero, and the
+    difference is an exact multiple of 1000. The division is exact for every instant a
+    timestamp can hold (|ms| < 2^53); larger inputs stay far outside that range.
+    """
+    return ((ms - ms % 1000) / 1000).cast("long")
+
+
 def event_time(created_at_ms: Column | str) -> Column:
     """Event-time timestamp of a creation time in epoch milliseconds.
 
@@ -39,7 +49,7 @@ def event_time(created_at_ms: Column | str) -> Column:
     numeric, so the instant does not depend on the session time zone. Null for null input and
     for instants outside years 1 to 9999.
     """
-    seconds = _div_1000_toward_zero(_col(created_at_ms).cast("decimal(20,0)"))
+    seconds = whole_seconds(_col(created_at_ms).cast("long"))
     return F.when(
         seconds.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), F.timestamp_seconds(seconds)
     )

@@ -55,6 +55,9 @@ POST_COLUMNS: tuple[str, ...] = (
 
 BOM = "﻿"
 
+# Strict JSON: single-quoted strings are not JSON, so such a message has no payload.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
 
 def decode_value(value: Column | str = "value") -> Column:
     """UTF-8 text of a binary message value; invalid byte sequences become U+FFFD.
@@ -89,7 +92,9 @@ def parse_payload(text: Column, schema: T.StructType = S.STATUS) -> Column:
     ``{"payload": null}`` and deletion notices give null; a payload whose members have the
     wrong type keeps its other members (those members become null).
     """
-    envelope = F.from_json(_strip_bom(text), T.StructType([T.StructField("payload", schema)]))
+    envelope = F.from_json(
+        _strip_bom(text), T.StructType([T.StructField("payload", schema)]), JSON_OPTIONS
+    )
     return envelope.getField("payload")
 
 

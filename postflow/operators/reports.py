@@ -14,6 +14,7 @@ Column rules shared by the reports:
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,17 +91,37 @@ def hashtag_counts(posts: DataFrame, window: SlidingWindow = FIVE_BY_ONE) -> Dat
     )
 
 
-# The report suite: output name -> report over the post table, and its group column.
-REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str | None]] = {
-    "average": (lambda p: activity(p, "repost_count", 0), None),
-    "viral": (lambda p: activity(p, "repost_count", 100), None),
-    "favorite": (lambda p: activity(p, "favorite_count", 50), None),
-    "influenced": (influential_activity, None),
-    "retweet": (repost_split, "is_repost"),
-    "language": (language_counts, "lang"),
-    "location": (location_counts, "location"),
-    "hashtag": (hashtag_counts, "hashtag"),
-}
+@dataclass(frozen=True)
+class SuiteSettings:
+    """Thresholds and windows of the report suite; the defaults are the published ones."""
+
+    min_reposts: int = 0
+    viral_reposts: int = 100
+    min_favorites: int = 50
+    influence_followers: int = DEFAULT_INFLUENCE_FOLLOWERS
+    window: SlidingWindow = FIVE_BY_ONE
+    location_window: SlidingWindow = TEN_BY_FIVE
+
+
+def suite_reports(
+    settings: SuiteSettings = SuiteSettings(),
+) -> dict[str, tuple[Callable[[DataFrame], DataFrame], str | None]]:
+    """Output name -> (report over the post table, its group column) for given settings."""
+    w = settings.window
+    return {
+        "average": (lambda p: activity(p, "repost_count", settings.min_reposts, w), None),
+        "viral": (lambda p: activity(p, "repost_count", settings.viral_reposts, w), None),
+        "favorite": (lambda p: activity(p, "favorite_count", settings.min_favorites, w), None),
+        "influenced": (lambda p: influential_activity(p, settings.influence_followers, w), None),
+        "retweet": (lambda p: repost_split(p, w), "is_repost"),
+        "language": (lambda p: language_counts(p, w), "lang"),
+        "location": (lambda p: location_counts(p, settings.location_window), "location"),
+        "hashtag": (lambda p: hashtag_counts(p, w), "hashtag"),
+    }
+
+
+# The report suite with the published thresholds and windows.
+REPORTS = suite_reports()
 
 # Partitions for a report's streaming state. Ungrouped reports hold one row per open window
 # and the language report a few per window, so a few partitions serve any input volume;
@@ -143,6 +164,7 @@ def tagged(name: str, report: DataFrame) -> DataFrame:
     )
 
 
-def report(name: str, posts: DataFrame) -> DataFrame:
-    """The named suite report over the post table."""
-    return REPORTS[name][0](posts)
+def report(name: str, posts: DataFrame, settings: SuiteSettings | None = None) -> DataFrame:
+    """The named suite report over the post table, with the default or given settings."""
+    reports = REPORTS if settings is None else suite_reports(settings)
+    return reports[name][0](posts)

@@ -8,10 +8,12 @@ continuously with the default trigger.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from postflow.operators import reports as R
 from postflow.operators.posts import POST_COLUMNS, flatten_messages
@@ -152,39 +154,63 @@ def publish_location_updates(
     return _batches(spark, f"{run}/topic", records.schema).select("key", "value")
 
 
-# Schemas of the suite reports as written to CSV, by report name.
-def _report_schema(name: str, posts: DataFrame) -> T.StructType:
-    return R.report(name, posts).schema
-
-
-def run_csv_suite(
+def start_csv_suite(
     spark: SparkSession,
     posts: DataFrame,
     names: Sequence[str],
-    run: str,
-) -> DataFrame:
-    """Start one append-mode CSV stream per report, wait for all, return their tagged union.
-
-    Every report has its own output folder, its own checkpoint and its own watermark over its
-    own filtered posts. A failing report stops the others and its error is raised. Started
-    again on the same ``run`` folder, the suite resumes from its checkpoints.
+    output: str,
+    checkpoints: str,
+    settings: R.SuiteSettings | None = None,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> dict[str, StreamingQuery]:
+    """Start one append-mode CSV stream per report and return the running queries.
+
+    Every report writes ``output/<name>`` with its own checkpoint ``checkpoints/<name>`` and
+    its own watermark over its own filtered posts. Started again on the same folders, each
+    report resumes from its checkpoint and writes no row twice.
     """
     queries = {}
     for name in names:
-        report = R.report(name, posts)
-        writer = sinks.csv_stream(report, f"{run}/output/{name}", f"{run}/checkpoint/{name}")
+        report = R.report(name, posts, settings)
+        writer = sinks.csv_stream(report, f"{output}/{name}", f"{checkpoints}/{name}")
         queries[name] = start(
-            writer, f"{name}-{run.rsplit('-', 1)[-1]}", available_now=True,
-            state_partitions=R.STATE_PARTITIONS[name], spark=spark,
+            writer, f"{name}-{uuid.uuid4().hex[:8]}", available_now=available_now,
+            processing_time=processing_time, state_partitions=R.STATE_PARTITIONS[name], spark=spark,
         )
-    supervise(spark, queries)
+    return queries
+
+
+def read_csv_suite(
+    spark: SparkSession, posts: DataFrame, names: Sequence[str], output: str,
+    settings: R.SuiteSettings | None = None,
+) -> DataFrame:
+    """The rows the suite's CSV folders hold, tagged by report, as one table."""
     parts = [
-        R.tagged(name, sinks.read_csv(spark, f"{run}/output/{name}", _report_schema(name, posts)))
+        R.tagged(name, sinks.read_csv(spark, f"{output}/{name}", R.report(name, posts, settings).schema))
         for name in names
     ]
     return union_tagged(parts)
 
 
+def run_csv_suite(
+    spark: SparkSession,
+    posts: DataFrame,
+    names: Sequence[str],
+    run: str,
+    settings: R.SuiteSettings | None = None,
+) -> DataFrame:
+    """Run the CSV report streams until the present input is worked off; return their rows.
+
+    A failing report stops the others and its error is raised.
+    """
+    queries = start_csv_suite(
+        spark, posts, names, f"{run}/output", f"{run}/checkpoint", settings, available_now=True
+    )
+    supervise(spark, queries)
+    return read_csv_suite(spark, posts, names, f"{run}/output", settings)
+
+
 def report_suite_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six concurrent report streams over the posts topic, each appended to CSV."""
     posts = topic_posts_stream(spark, _topic(data_dir))

@@ -219,7 +219,7 @@ def test_language_fill_model(spark, mid_dir):
     assert accuracy >= 0.85
     assert all(r.post_id[-1] in "01" for r in rows)
     filled = I.fill_languages(spark, mid_dir)
-    assert filled.where("lang IS NULL OR lang = 'und'").count() == filled.where("text IS NULL").count() * 0
+    assert filled.where("lang IS NULL OR lang = 'und'").count() == 0
 
 
 def test_upsert_report_updates(spark, folder):

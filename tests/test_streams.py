@@ -188,3 +188,19 @@ def test_console_report_prints(spark, small_dir):
     progress = ST.console_report(spark, small_dir).collect()
     assert progress and progress[0].input_rows > 0
     assert progress[0].output_rows == RP.language_counts(spark, small_dir).count()
+
+
+def test_command_line_suite(spark, small_dir):
+    from postflow.__main__ import main
+
+    run = run_folder(spark, "cli")
+    main([
+        "report-suite", "--landed-path", f"{small_dir}/post_messages.parquet",
+        "--output", f"{run}/out", "--checkpoints", f"{run}/ck", "--reports", "average,viral",
+        "--viral-reposts", "50", "--available-now",
+    ])
+    viral = spark.read.schema(RP.viral_activity(spark, small_dir).schema).options(**sinks.CSV_READ_OPTIONS).csv(f"{run}/out/viral")
+    as_written = RP.activity_by_favorites_as_written(spark, small_dir)  # reposts >= 50
+    table = batch_posts(spark, small_dir).where("text IS NOT NULL AND created_at_ms IS NOT NULL AND repost_count >= 50")
+    limit = _max_time(table) - FIVE
+    assert sorted(map(tuple, viral.collect())) == _cut(as_written.collect(), limit)
