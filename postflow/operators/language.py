@@ -2,20 +2,21 @@
 
 A multinomial naive Bayes model over hashed character n-grams (1 to 3 characters, words
 space-padded) learns from labelled posts with Spark ML: feature extraction is per row and
-training is one distributed aggregation, so it scales with the number of posts.
+training is one distributed aggregation, so it scales with the number of posts. The model
+holds one weight per language and hashed feature, a fixed size whatever the input.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The language codes the model learns and predicts.
 LANGUAGES = ("en", "es", "id", "ja", "de", "fr", "pt")
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 
 
 def letters(text: Column) -> Column:
@@ -36,13 +37,10 @@ def _code(prediction: Column) -> Column:
 def _pipeline() -> Pipeline:
     bigrams = NGram(n=2, inputCol="chars", outputCol="bigrams")
     trigrams = NGram(n=3, inputCol="chars", outputCol="trigrams")
-    hashed = [
-        HashingTF(inputCol=c, outputCol=f"tf_{c}", numFeatures=FEATURES)
-        for c in ("chars", "bigrams", "trigrams")
-    ]
-    assemble = VectorAssembler(inputCols=[h.getOutputCol() for h in hashed], outputCol="features")
+    grams = SQLTransformer(statement="SELECT *, concat(chars, bigrams, trigrams) AS grams FROM __THIS__")
+    hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES)
     model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial")
-    return Pipeline(stages=[bigrams, trigrams, *hashed, assemble, model])
+    return Pipeline(stages=[bigrams, trigrams, grams, hashed, model])
 
 
 def train(labelled: DataFrame) -> PipelineModel:

@@ -182,25 +182,31 @@ def _held_out(post_id: F.Column) -> F.Column:
     return F.substring(post_id, -1, 1).isin("0", "1")
 
 
+def _language_model(spark: SparkSession, data_dir: str):
+    """Deduplicated posts (stored once, as training and scoring both read them) and the
+    language model learnt from their labelled rows outside the held-out ids."""
+    rows = _deduped(spark, data_dir, ("post_id", "text", "created_at_ms", "lang")).select(
+        "post_id", "text", "lang"
+    ).checkpoint()
+    labelled = rows.where(F.col("lang").isin(*LANG.LANGUAGES) & F.col("text").isNotNull())
+    return rows, labelled, LANG.train(labelled.where(~_held_out(F.col("post_id"))))
+
+
 def language_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language predicted from text for held-out labelled posts (ids ending in 0 or 1).
 
     The model learns from the other labelled posts only; ``fill_languages`` applies the same
     model to posts whose language is missing or undetermined.
     """
-    labelled = _deduped(spark, data_dir, ("post_id", "text", "created_at_ms", "lang")).where(
-        F.col("lang").isin(*LANG.LANGUAGES) & F.col("text").isNotNull()
-    )
-    model = LANG.train(labelled.where(~_held_out(F.col("post_id"))))
-    held = labelled.where(_held_out(F.col("post_id"))).select("post_id", "lang", "text")
+    _, labelled, model = _language_model(spark, data_dir)
+    held = labelled.where(_held_out(F.col("post_id")))
     return LANG.predict(model, held).select("post_id", "lang", "predicted_lang")
 
 
 def fill_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated posts with missing or undetermined languages filled by the text model."""
-    rows = _deduped(spark, data_dir, ("post_id", "text", "created_at_ms", "lang"))
-    model = LANG.train(rows)
-    return LANG.fill_language(model, rows.select("post_id", "text", "lang"))
+    rows, _, model = _language_model(spark, data_dir)
+    return LANG.fill_language(model, rows)
 
 
 # Report updates --------------------------------------------------------------------------
