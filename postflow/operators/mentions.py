@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.filters import valid_posts
 from postflow.operators.windows import FIVE_BY_ONE, SlidingWindow, watermarked, windowed
+from postflow.workspace import materialize, run_folder
 
 
 def mention_counts(posts: DataFrame, window: SlidingWindow = FIVE_BY_ONE) -> DataFrame:
@@ -40,29 +42,37 @@ def pagerank(
     Power iteration over DataFrames: each step joins the ranks to the normalised edges and
     sums contributions per target; the rank of authors who mention nobody is spread evenly.
     Iteration stops when the L1 change falls below ``tolerance``. Every step's ranks are
-    checkpointed to the session's reliable checkpoint folder: the plan of the next step
-    starts from stored ranks, so plans and lineage stay one step long and a lost executor
-    recomputes at most one step.
+    written to a run folder below the session's checkpoint root and read back: the plan of
+    the next step starts from stored ranks, so plans and lineage stay one step long and a
+    lost executor recomputes at most one step.
+
+    The normalised edges are hash-partitioned by source once and kept persisted with that
+    partitioning (their lineage is one aggregation of the edge list), so a step moves only
+    node-sized data: the ranks to the edges' partitions and the per-target sums back.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     graph = edges.where(F.col("src_user_id") != F.col("dst_user_id"))
     out_weight = graph.groupBy("src_user_id").agg(F.sum("mentions").alias("out_weight"))
     shares = graph.join(out_weight, "src_user_id").select(
         "src_user_id", "dst_user_id", (F.col("mentions") / F.col("out_weight")).alias("share")
-    ).checkpoint()
+    ).repartition(parts, "src_user_id").persist(StorageLevel.MEMORY_AND_DISK)
     ids = shares.select(F.col("src_user_id").alias("user_id")).union(
         shares.select(F.col("dst_user_id").alias("user_id"))
     ).distinct()
     nodes = ids.join(
         out_weight.select(F.col("src_user_id").alias("user_id"), F.lit(False).alias("dangling")),
         "user_id", "left",
-    ).select("user_id", F.coalesce("dangling", F.lit(True)).alias("dangling")).checkpoint()
+    ).select("user_id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+    run = run_folder(spark, "pagerank")
+    nodes = materialize(nodes, f"{run}/nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("user_id", F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
+    for step in range(max_iterations):
         contributions = shares.join(
             ranks.select(F.col("user_id").alias("src_user_id"), "rank"), "src_user_id"
         ).groupBy("dst_user_id").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
@@ -73,7 +83,7 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("previous_rank"),
         )
-        updated = updated.checkpoint()
+        updated = materialize(updated, f"{run}/ranks-{step}")
         change, dangling_mass = updated.agg(
             F.sum(F.abs(F.col("rank") - F.col("previous_rank"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
@@ -81,4 +91,5 @@ def pagerank(
         ranks = updated.select("user_id", "dangling", "rank")
         if change < tolerance:
             break
+    shares.unpersist()
     return ranks.select("user_id", "rank")

@@ -28,7 +28,7 @@ from postflow.sources.topic import read_landed_topic_stream
 from postflow.streaming import sinks
 from postflow.streaming.runner import run_available
 from postflow.streaming.tables import merge_stream, read_snapshot
-from postflow.workspace import run_folder
+from postflow.workspace import materialize, run_folder
 
 KEY = ("partition", "offset")
 WINDOW_COLUMNS = ("post_id", "user_id", "text", "created_at_ms", "event_time", "word_count", "is_repost", "lang")
@@ -185,9 +185,10 @@ def _held_out(post_id: F.Column) -> F.Column:
 def _language_model(spark: SparkSession, data_dir: str):
     """Deduplicated posts (stored once, as training and scoring both read them) and the
     language model learnt from their labelled rows outside the held-out ids."""
-    rows = _deduped(spark, data_dir, ("post_id", "text", "created_at_ms", "lang")).select(
-        "post_id", "text", "lang"
-    ).checkpoint()
+    rows = materialize(
+        _deduped(spark, data_dir, ("post_id", "text", "created_at_ms", "lang")).select("post_id", "text", "lang"),
+        f"{run_folder(spark, 'language')}/posts",
+    )
     labelled = rows.where(F.col("lang").isin(*LANG.LANGUAGES) & F.col("text").isNotNull())
     return rows, labelled, LANG.train(labelled.where(~_held_out(F.col("post_id"))))
 

@@ -11,7 +11,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -35,3 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/postflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as Parquet to ``folder`` and return the stored table.
+
+    Cuts plan and lineage like a checkpoint, but computes the input only once: a reliable
+    RDD checkpoint of an uncached plan runs it twice (once to count, once to write).
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
