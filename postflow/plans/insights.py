@@ -6,6 +6,8 @@ Each job takes a session and the folder holding the landed tables and returns a
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,6 +251,10 @@ def report_suite_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch_suite(spark, posts(spark, data_dir, SUITE_COLUMNS, ()), "batch-suite")
 
 
+# DuckDB statement of ``archive_backfill``, for checking it.
+ARCHIVE_BACKFILL_SQL = (Path(__file__).parent / "archive_backfill.sql").read_text()
+
+
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight window reports recomputed from the typed post archive."""
     rows = archived_posts(spark, data_dir, SUITE_COLUMNS).drop("archive_seq")

@@ -248,3 +248,18 @@ def test_upsert_report_updates(spark, folder):
     got = {(r.report, r.window_start, r.group_value): r.post_count
            for r in I.upsert_report_updates(spark, folder).collect()}
     assert got == expected
+
+
+def test_upsert_matches_sql(spark, folder):
+    import duckdb
+
+    from postflow.operators.upsert import REPORT_TABLE_SQL
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW report_updates AS SELECT * FROM '{folder}/report_updates.parquet'")
+    expected = sorted(con.sql(REPORT_TABLE_SQL).fetchall(), key=repr)
+    got = sorted(map(tuple, I.upsert_report_updates(spark, folder).collect()), key=repr)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[:4] == e[:4] and g[5] == e[5]
+        assert g[4] == pytest.approx(e[4]) if e[4] is not None else g[4] is None

@@ -162,3 +162,16 @@ def test_archive_backfill(spark, small_dir):
         len(model.window_starts(model.event_time(p["CreatedAt"]))) for p in valid if p["Id"] is not None
     )
     assert total >= sum(r.post_count for r in windows)
+
+
+def test_archive_backfill_matches_sql(spark, folder):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW status_archive AS SELECT * FROM '{folder}/status_archive.parquet'")
+    expected = sorted(con.sql(I.ARCHIVE_BACKFILL_SQL).fetchall(), key=repr)
+    got = sorted(map(tuple, I.archive_backfill(spark, folder).collect()), key=repr)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[:4] == e[:4] and g[5] == e[5], (g, e)
+        assert (g[4] is None and e[4] is None) or g[4] == pytest.approx(e[4])
