@@ -33,6 +33,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     suite.add_argument("--topic", default="posts.raw")
     suite.add_argument("--starting-offsets", default="latest")
     suite.add_argument("--max-offsets-per-trigger", type=int)
+    suite.add_argument("--min-partitions", type=int, help="split Kafka offset ranges over at least this many tasks")
     suite.add_argument("--output", required=True, help="root of the per-report CSV folders")
     suite.add_argument("--checkpoints", required=True, help="root of the per-report checkpoints")
     suite.add_argument("--reports", default=",".join(R.STREAM_SUITE))
@@ -53,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("postflow-report-suite").getOrCreate()
     if args.bootstrap_servers:
         records = read_kafka_stream(
-            spark, args.bootstrap_servers, args.topic, args.starting_offsets, args.max_offsets_per_trigger
+            spark, args.bootstrap_servers, args.topic, args.starting_offsets,
+            args.max_offsets_per_trigger, args.min_partitions,
         )
     else:
         records = read_landed_topic_stream(spark, args.landed_path)

@@ -41,8 +41,12 @@ def topic_posts_stream(spark: SparkSession, topic_path: str, columns: Sequence[s
 
 def landing_posts_stream(spark: SparkSession, landing: str, columns: Sequence[str] = REPORT_COLUMNS,
                          keep: Sequence[str] = (), files_per_batch: int | None = 1) -> DataFrame:
-    """The post table of a landing folder's lines, as a stream of ``files_per_batch`` files."""
-    lines = read_landing_stream(spark, landing, files_per_batch)
+    """The post table of a landing folder's lines, as a stream of ``files_per_batch`` files.
+
+    Lines are numbered (whole files read as one row each) only when ``keep`` asks for
+    ``line_no``; otherwise files are read by splittable byte ranges.
+    """
+    lines = read_landing_stream(spark, landing, files_per_batch, numbered="line_no" in keep)
     return flatten_messages(lines, columns, keep, text_column="value")
 
 

@@ -23,7 +23,7 @@ PLACE = _struct(
     ("Country", S), ("PlaceType", S), ("URL", S), ("FullName", S),
 )
 
-# "longitude" is lower case on the wire contract; a member spelt "Longitude" does not match.
+# "longitude" is lower case in the wire format; a member spelt "Longitude" does not match.
 GEO_POINT = _struct(("Latitude", F), ("longitude", F))
 
 USER = _struct(

@@ -61,11 +61,14 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic. Needs the spark-sql-kafka connector on the classpath.
 
     ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog is worked off in steps
-    that fit executor memory instead of one huge first batch.
+    that fit executor memory instead of one huge first batch. ``min_partitions`` lets Spark
+    split large offset ranges over several tasks, so a Kafka partition carrying a hot
+    account's records is parsed by many tasks rather than one.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -75,4 +78,6 @@ def read_kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load()

@@ -204,3 +204,27 @@ def test_command_line_suite(spark, small_dir):
     table = batch_posts(spark, small_dir).where("text IS NOT NULL AND created_at_ms IS NOT NULL AND repost_count >= 50")
     limit = _max_time(table) - FIVE
     assert sorted(map(tuple, viral.collect())) == _cut(as_written.collect(), limit)
+
+
+def test_landing_readings_agree(spark):
+    from postflow.sources.files import read_landing
+
+    # Made-up landing files with a byte-order mark, a blank line, CRLF endings and a last
+    # line without a line break.
+    root = run_folder(spark, "landing-read").removeprefix("file:")
+    os.makedirs(f"{root}/a/b", exist_ok=True)
+    with open(f"{root}/a/b/one.jsonl", "w", encoding="utf-8", newline="") as out:
+        out.write('﻿{"payload":{"Id":"1"}}\r\n\n{"payload":{"Id":"2"}}\n')
+    with open(f"{root}/a/two.jsonl", "w", encoding="utf-8", newline="") as out:
+        out.write('{"payload":{"Id":"3"}}\n{"payload":{"Id":"4"}')
+    numbered = sorted(map(tuple, read_landing(spark, root).collect()))
+    assert numbered == [
+        ("a/b/one.jsonl", 1, '﻿{"payload":{"Id":"1"}}\r'),
+        ("a/b/one.jsonl", 2, ""),
+        ("a/b/one.jsonl", 3, '{"payload":{"Id":"2"}}'),
+        ("a/two.jsonl", 1, '{"payload":{"Id":"3"}}'),
+        ("a/two.jsonl", 2, '{"payload":{"Id":"4"}'),
+    ]
+    plain = sorted(map(tuple, read_landing(spark, root, numbered=False).collect()))
+    # The line reader drops a byte-order mark at the start of a file; parsing ignores it anyway.
+    assert plain == sorted((p, v.removeprefix("﻿")) for p, _, v in numbered)
