@@ -36,6 +36,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_iterations: int = 300,
+    hot_edges: int = 1000,
 ) -> DataFrame:
     """PageRank of the mention graph (self-mentions dropped), ranks summing to 1.
 
@@ -46,40 +47,58 @@ def pagerank(
     the next step starts from stored ranks, so plans and lineage stay one step long and a
     lost executor recomputes at most one step.
 
-    The normalised edges are hash-partitioned by source once and kept persisted with that
-    partitioning (their lineage is one aggregation of the edge list), so a step moves only
-    node-sized data: the ranks to the edges' partitions and the per-target sums back.
+    The normalised edges are hash-partitioned by (source, slice) once and kept persisted
+    with that partitioning (their lineage is one aggregation of the edge list), so a step
+    moves only node-sized data: the ranks to the edges' partitions and the per-target sums
+    back. A source with more than max(``hot_edges``, edges / partitions) out-edges, such as
+    one account mentioning a large share of all users, has its edges spread over as many
+    slices as there are partitions by a hash of the target, and its rank is sent to each
+    slice; every other source keeps one slice. At most one source per partition can be
+    that hot, so the extra rank rows stay few.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     graph = edges.where(F.col("src_user_id") != F.col("dst_user_id"))
-    out_weight = graph.groupBy("src_user_id").agg(F.sum("mentions").alias("out_weight"))
-    shares = graph.join(out_weight, "src_user_id").select(
-        "src_user_id", "dst_user_id", (F.col("mentions") / F.col("out_weight")).alias("share")
-    ).repartition(parts, "src_user_id").persist(StorageLevel.MEMORY_AND_DISK)
-    ids = shares.select(F.col("src_user_id").alias("user_id")).union(
-        shares.select(F.col("dst_user_id").alias("user_id"))
-    ).distinct()
-    nodes = ids.join(
-        out_weight.select(F.col("src_user_id").alias("user_id"), F.lit(False).alias("dangling")),
-        "user_id", "left",
-    ).select("user_id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+    degree = graph.groupBy("src_user_id").agg(
+        F.sum("mentions").alias("out_weight"), F.count(F.lit(1)).alias("out_edges")
+    )
     run = run_folder(spark, "pagerank")
+    degree = materialize(degree, f"{run}/degree")
+    total_edges = degree.agg(F.sum("out_edges")).first()[0] or 0
+    limit = max(hot_edges, total_edges // max(parts, 1))
+    fan = F.when(F.col("out_edges") > limit, F.lit(parts)).otherwise(F.lit(1))
+    shares = graph.join(degree, "src_user_id").select(
+        "src_user_id", "dst_user_id", (F.col("mentions") / F.col("out_weight")).alias("share"),
+        F.pmod(F.xxhash64("dst_user_id"), fan).alias("slice"),
+    ).repartition(parts, "src_user_id", "slice").persist(StorageLevel.MEMORY_AND_DISK)
+    ids = graph.select(F.col("src_user_id").alias("user_id")).union(
+        graph.select(F.col("dst_user_id").alias("user_id"))
+    ).distinct()
+    nodes = ids.join(degree.withColumnRenamed("src_user_id", "user_id"), "user_id", "left").select(
+        "user_id",
+        F.col("out_weight").isNull().alias("dangling"),
+        F.coalesce(fan, F.lit(1)).cast("int").alias("fan"),
+    )
     nodes = materialize(nodes, f"{run}/nodes")
     n = nodes.count()
     if n == 0:
+        shares.unpersist()
         return nodes.select("user_id", F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for step in range(max_iterations):
-        contributions = shares.join(
-            ranks.select(F.col("user_id").alias("src_user_id"), "rank"), "src_user_id"
-        ).groupBy("dst_user_id").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
+        fanned = ranks.select(
+            F.col("user_id").alias("src_user_id"), "rank",
+            F.explode(F.sequence(F.lit(0).cast("long"), (F.col("fan") - 1).cast("long"))).alias("slice"),
+        )
+        contributions = shares.join(fanned, ["src_user_id", "slice"]).groupBy("dst_user_id").agg(
+            F.sum(F.col("rank") * F.col("share")).alias("inflow")
+        )
         updated = ranks.join(
             contributions, ranks["user_id"] == contributions["dst_user_id"], "left"
         ).select(
-            "user_id", "dangling",
+            "user_id", "dangling", "fan",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("previous_rank"),
         )
@@ -88,7 +107,7 @@ def pagerank(
             F.sum(F.abs(F.col("rank") - F.col("previous_rank"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        ranks = updated.select("user_id", "dangling", "rank")
+        ranks = updated.select("user_id", "dangling", "fan", "rank")
         if change < tolerance:
             break
     shares.unpersist()

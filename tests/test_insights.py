@@ -263,3 +263,28 @@ def test_upsert_matches_sql(spark, folder):
     for g, e in zip(got, expected):
         assert g[:4] == e[:4] and g[5] == e[5]
         assert g[4] == pytest.approx(e[4]) if e[4] is not None else g[4] is None
+
+
+def test_pagerank_spreads_a_hot_source(spark):
+    from postflow.operators.mentions import pagerank
+
+    # A made-up mention graph: user h mentions forty others, a few users mention each other,
+    # one self-mention and one user who mentions nobody.
+    rows = [("h", f"u{i}", 1 + i % 3) for i in range(40)]
+    rows += [("u1", "u2", 2), ("u2", "u1", 1), ("u3", "h", 5), ("u4", "u4", 9), ("u5", "z", 1)]
+    edges = spark.createDataFrame(rows, "src_user_id string, dst_user_id string, mentions long")
+    ranks = {r.user_id: r.rank for r in pagerank(edges, hot_edges=2).collect()}
+    graph = {(s, d): w for s, d, w in rows if s != d}
+    nodes = sorted({u for k in graph for u in k})
+    assert sorted(ranks) == nodes
+    out = collections.Counter()
+    for (u, _), w in graph.items():
+        out[u] += w
+    n = len(nodes)
+    dangling = sum(ranks[u] for u in nodes if out[u] == 0)
+    inflow = collections.defaultdict(float)
+    for (u, v), w in graph.items():
+        inflow[v] += ranks[u] * w / out[u]
+    assert sum(ranks.values()) == pytest.approx(1.0, abs=1e-9)
+    for v in nodes:
+        assert ranks[v] == pytest.approx(0.15 / n + 0.85 * (inflow[v] + dangling / n), rel=1e-6)
