@@ -228,3 +228,19 @@ def test_landing_readings_agree(spark):
     plain = sorted(map(tuple, read_landing(spark, root, numbered=False).collect()))
     # The line reader drops a byte-order mark at the start of a file; parsing ignores it anyway.
     assert plain == sorted((p, v.removeprefix("﻿")) for p, _, v in numbered)
+
+
+def test_land_posts_restart_is_exactly_once(spark, small_dir):
+    records = spark.read.parquet(f"{small_dir}/post_messages.parquet")
+    run = run_folder(spark, "land-restart")
+    partitions = sorted(r[0] for r in records.select("partition").distinct().collect())
+    first, rest = partitions[: len(partitions) // 2], partitions[len(partitions) // 2 :]
+    records.where(F.col("partition").isin(first)).write.parquet(f"{run}/topic/part=a")
+    ST.land_topic(spark, f"{run}/topic", f"{run}/posts", f"{run}/checkpoint")
+    records.where(F.col("partition").isin(rest)).write.parquet(f"{run}/topic/part=b")
+    ST.land_topic(spark, f"{run}/topic", f"{run}/posts", f"{run}/checkpoint")
+    ST.land_topic(spark, f"{run}/topic", f"{run}/posts", f"{run}/checkpoint")
+    landed = spark.read.schema(ST.landed_schema(spark)).parquet(f"{run}/posts")
+    assert sorted(map(tuple, landed.collect()), key=repr) == sorted(
+        map(tuple, flatten_posts(spark, small_dir).collect()), key=repr
+    )
