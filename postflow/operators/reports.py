@@ -123,12 +123,14 @@ def suite_reports(
 # The report suite with the published thresholds and windows.
 REPORTS = suite_reports()
 
-# Partitions for a report's streaming state. Ungrouped reports hold one row per open window
-# and the language report a few per window, so a few partitions serve any input volume;
-# reports keyed by free text (locations, hashtags) grow with the data and use the session's.
-STATE_PARTITIONS: dict[str, int | None] = {
-    "average": 2, "viral": 2, "favorite": 2, "influenced": 2, "retweet": 2, "language": 4,
-    "location": None, "hashtag": None,
+# Streaming state of each report: (state partitions, large). Ungrouped reports hold one row
+# per open window and the language report a few per window, so a few partitions serve any
+# input volume; reports keyed by free text (locations, hashtags) grow with the data, keep
+# the session's partitions and use a disk-backed state store.
+STATE: dict[str, tuple[int | None, bool]] = {
+    "average": (2, False), "viral": (2, False), "favorite": (2, False),
+    "influenced": (2, False), "retweet": (2, False), "language": (4, False),
+    "location": (None, True), "hashtag": (None, True),
 }
 
 # The six reports that run as concurrent streams in the streaming suite.

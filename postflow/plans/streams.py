@@ -23,7 +23,7 @@ from postflow.schema import KAFKA_RECORD
 from postflow.sources.files import read_landing_stream
 from postflow.sources.topic import read_landed_topic_stream
 from postflow.streaming import sinks
-from postflow.streaming.runner import run_available, start, supervise
+from postflow.streaming.runner import run_available, start, state_settings, supervise
 from postflow.workspace import run_folder
 
 # Members the suite reports read; each report stream parses only these.
@@ -62,7 +62,7 @@ def append_report(spark: SparkSession, posts: DataFrame, name: str, job: str) ->
     report = R.report(name, posts)
     run = run_folder(spark, job)
     writer = _parquet_append(report, f"{run}/output", f"{run}/checkpoint")
-    run_available(spark, writer, job, state_partitions=R.STATE_PARTITIONS[name])
+    run_available(spark, writer, job, state=state_settings(*R.STATE[name]))
     return spark.read.schema(report.schema).parquet(f"{run}/output")
 
 
@@ -105,7 +105,7 @@ def stream_repost_update(spark: SparkSession, data_dir: str) -> DataFrame:
     report = R.report("retweet", topic_posts_stream(spark, _topic(data_dir)))
     run = run_folder(spark, "repost-update")
     writer = sinks.batch_folder_stream(report, f"{run}/output", f"{run}/checkpoint", "update")
-    run_available(spark, writer, "repost-update", state_partitions=R.STATE_PARTITIONS["retweet"])
+    run_available(spark, writer, "repost-update", state=state_settings(*R.STATE["retweet"]))
     batches = _batches(spark, f"{run}/output", report.schema)
     return sinks.latest_rows(batches, ["window_start", "window_end", "is_repost"])
 
@@ -115,7 +115,7 @@ def stream_language_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     report = R.report("language", topic_posts_stream(spark, _topic(data_dir)))
     run = run_folder(spark, "language-complete")
     writer = sinks.batch_folder_stream(report, f"{run}/output", f"{run}/checkpoint", "complete")
-    run_available(spark, writer, "language-complete", state_partitions=R.STATE_PARTITIONS["language"])
+    run_available(spark, writer, "language-complete", state=state_settings(*R.STATE["language"]))
     return sinks.last_batch(_batches(spark, f"{run}/output", report.schema))
 
 
@@ -124,7 +124,7 @@ def console_report(spark: SparkSession, data_dir: str, mode: str = "update") ->
     report = R.report("language", topic_posts_stream(spark, _topic(data_dir)))
     run = run_folder(spark, "console")
     writer = sinks.console_stream(report, mode).option("checkpointLocation", f"{run}/checkpoint")
-    query = run_available(spark, writer, "console-report")
+    query = run_available(spark, writer, "console-report", state=state_settings(*R.STATE["language"]))
     progress = [
         (p["batchId"], p["numInputRows"], p["sink"].get("numOutputRows", -1))
         for p in query.recentProgress
@@ -151,10 +151,10 @@ def publish_location_updates(
     run = run_folder(spark, "publish-location")
     if bootstrap_servers:
         writer = sinks.kafka_stream(records, bootstrap_servers, topic, f"{run}/checkpoint")
-        run_available(spark, writer, "publish-location")
+        run_available(spark, writer, "publish-location", state=state_settings(*R.STATE["location"]))
         return spark.createDataFrame([], "key string, value string")
     writer = sinks.batch_folder_stream(records, f"{run}/topic", f"{run}/checkpoint", "update")
-    run_available(spark, writer, "publish-location")
+    run_available(spark, writer, "publish-location", state=state_settings(*R.STATE["location"]))
     return _batches(spark, f"{run}/topic", records.schema).select("key", "value")
 
 
@@ -180,7 +180,7 @@ def start_csv_suite(
         writer = sinks.csv_stream(report, f"{output}/{name}", f"{checkpoints}/{name}")
         queries[name] = start(
             writer, f"{name}-{uuid.uuid4().hex[:8]}", available_now=available_now,
-            processing_time=processing_time, state_partitions=R.STATE_PARTITIONS[name], spark=spark,
+            processing_time=processing_time, state=state_settings(*R.STATE[name]), spark=spark,
         )
     return queries
 
@@ -249,7 +249,7 @@ def landing_activity(
     writer = _parquet_append(report, f"{run}/output", f"{run}/checkpoint")
     run_available(
         spark, writer, f"landing-activity-{run.rsplit('-', 1)[-1]}", flush=flush,
-        state_partitions=R.STATE_PARTITIONS["average"],
+        state=state_settings(*R.STATE["average"]),
     )
     return spark.read.schema(report.schema).parquet(f"{run}/output")
 

@@ -14,6 +14,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_settings(partitions: int | None = None, large: bool = False) -> dict[str, str]:
+    """Session settings for a stateful query, fixed by the first run of its checkpoint.
+
+    ``partitions`` sets how many partitions hold the aggregation state; it should follow
+    the size of the state, not of the input: a report with a few open windows needs very
+    few. ``large`` state (keys from free text, growing with the data) goes to the RocksDB
+    state store, which keeps it off the JVM heap and on local disk.
+    """
+    settings = {}
+    if partitions:
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
+    if large:
+        settings[STATE_STORE] = ROCKSDB_STATE_STORE
+    return settings
 
 
 def _with_conf(spark: SparkSession, settings: dict[str, str], action):
@@ -37,15 +55,12 @@ def start(
     name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
-    state_partitions: int | None = None,
+    state: dict[str, str] | None = None,
     spark: SparkSession | None = None,
 ) -> StreamingQuery:
     """Start a query. ``available_now`` works off everything present, then stops.
 
-    ``state_partitions`` sets how many partitions hold the query's aggregation state. It is
-    fixed by the first run of a checkpoint, and should follow the size of the state, not
-    of the input: a report with a few open windows needs very few, a report keyed by free
-    text needs many. None keeps the session's shuffle partitions.
+    ``state`` holds settings from ``state_settings``, in force while the query starts.
     """
     if name:
         writer = writer.queryName(name)
@@ -53,8 +68,8 @@ def start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if state_partitions and spark is not None:
-        return _with_conf(spark, {SHUFFLE_PARTITIONS: str(state_partitions)}, writer.start)
+    if state and spark is not None:
+        return _with_conf(spark, state, writer.start)
     return writer.start()
 
 
@@ -63,7 +78,7 @@ def run_available(
     writer: DataStreamWriter,
     name: str | None = None,
     flush: bool = True,
-    state_partitions: int | None = None,
+    state: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Process all available input, then stop; raises the query's error if it failed.
 
@@ -74,7 +89,7 @@ def run_available(
     settings = {} if flush else {NO_DATA_BATCHES: "false"}
     query = _with_conf(
         spark, settings,
-        lambda: start(writer, name, available_now=True, state_partitions=state_partitions, spark=spark),
+        lambda: start(writer, name, available_now=True, state=state, spark=spark),
     )
     query.awaitTermination()
     return query
