@@ -73,6 +73,16 @@ def location_counts(posts: DataFrame, window: SlidingWindow = TEN_BY_FIVE) -> Da
     return windowed(located_posts(posts), window, ["location"], [F.count(F.lit(1)).alias("post_count")])
 
 
+def place_counts(posts: DataFrame, window: SlidingWindow = TEN_BY_FIVE) -> DataFrame:
+    """Rows per 10-minute window (every 5 minutes) and tagged place country.
+
+    The structured counterpart of the free-text location report: posts with an id and a
+    place country, compared exactly.
+    """
+    rows = posts.where(F.col("post_id").isNotNull() & F.col("place_country").isNotNull())
+    return windowed(rows, window, ["place_country"], [F.count(F.lit(1)).alias("post_count")])
+
+
 def hashtag_occurrences(posts: DataFrame, window: SlidingWindow = FIVE_BY_ONE) -> DataFrame:
     """One row per hashtag token occurrence of a valid post, with its event time.
 

@@ -65,6 +65,12 @@ def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.location_counts(posts(spark, data_dir, cols, ()))
 
 
+def place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per 10-minute window (every 5 minutes) and tagged place country."""
+    cols = ("post_id", "event_time", "place_country")
+    return R.place_counts(posts(spark, data_dir, cols, ()))
+
+
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag token occurrences per 5-minute window and token."""
     cols = ("text", "created_at_ms", "event_time")

@@ -175,3 +175,15 @@ def test_archive_backfill_matches_sql(spark, folder):
     for g, e in zip(got, expected):
         assert g[:4] == e[:4] and g[5] == e[5], (g, e)
         assert (g[4] is None and e[4] is None) or g[4] == pytest.approx(e[4])
+
+
+def test_place_counts(spark, folder):
+    posts = model.posts_of_messages(read_rows(folder, "post_messages"))
+    placed = [
+        dict(p, country=model.as_string(model.member(p["payload"], "Place", "Country")))
+        for p in posts if p["post_id"] is not None
+    ]
+    placed = [p for p in placed if p["country"] is not None]
+    got = {(r.window_start, r.place_country): r.post_count for r in RP.place_counts(spark, folder).collect()}
+    assert got == model.grouped_counts(placed, lambda p: p["country"], 600, 300)
+    assert got
