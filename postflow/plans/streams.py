@@ -20,7 +20,7 @@ from postflow.operators.posts import POST_COLUMNS, flatten_messages
 from postflow.plans.reports import union_tagged
 from postflow.plans.tables import POSTS_TOPIC, table_path
 from postflow.schema import KAFKA_RECORD
-from postflow.sources.files import read_landing_stream
+from postflow.sources.files import number_lines, read_landing_stream
 from postflow.sources.topic import read_landed_topic_stream
 from postflow.streaming import sinks
 from postflow.streaming.runner import run_available, start, state_settings, supervise
@@ -43,10 +43,9 @@ def landing_posts_stream(spark: SparkSession, landing: str, columns: Sequence[st
                          keep: Sequence[str] = (), files_per_batch: int | None = 1) -> DataFrame:
     """The post table of a landing folder's lines, as a stream of ``files_per_batch`` files.
 
-    Lines are numbered (whole files read as one row each) only when ``keep`` asks for
-    ``line_no``; otherwise files are read by splittable byte ranges.
+    ``keep`` may name ``file_path``; numbered lines come from ``file_stream_posts``.
     """
-    lines = read_landing_stream(spark, landing, files_per_batch, numbered="line_no" in keep)
+    lines = read_landing_stream(spark, landing, files_per_batch)
     return flatten_messages(lines, columns, keep, text_column="value")
 
 
@@ -227,12 +226,28 @@ def file_report_suite(spark: SparkSession, landing: str) -> DataFrame:
     return run_csv_suite(spark, posts, R.STREAM_SUITE, run_folder(spark, "file-report-suite"))
 
 
-def file_stream_posts(spark: SparkSession, landing: str) -> DataFrame:
-    """Every line of a landing folder's files, flattened into the post table by a stream."""
-    posts = landing_posts_stream(spark, landing, POST_COLUMNS, ("file_path", "line_no"), None)
+def file_stream_posts(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every line of a landing folder's files, flattened into the post table by a stream.
+
+    Each micro-batch numbers its lines (files arrive whole) and writes its rows to
+    ``output/batch_id=N``; a replayed batch rewrites its own folder, so rows land once.
+    """
+    lines = read_landing_stream(spark, landing, files_per_batch, ranges=True)
+    keep = ("file_path", "line_no")
     run = run_folder(spark, "file-posts")
-    run_available(spark, _parquet_append(posts, f"{run}/output", f"{run}/checkpoint"), "file-posts")
-    return spark.read.schema(posts.schema).parquet(f"{run}/output")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        posts = flatten_messages(number_lines(batch), POST_COLUMNS, keep, text_column="value")
+        posts.write.mode("overwrite").parquet(f"{run}/output/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{run}/checkpoint")
+    run_available(spark, writer, "file-posts")
+    empty = spark.createDataFrame([], T.StructType([
+        T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
+        T.StructField("value", T.StringType()),
+    ]))
+    schema = flatten_messages(empty, POST_COLUMNS, keep, text_column="value").schema
+    return spark.read.schema(schema).parquet(f"{run}/output")
 
 
 def landing_activity(

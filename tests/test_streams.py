@@ -209,8 +209,8 @@ def test_command_line_suite(spark, small_dir):
 def test_landing_readings_agree(spark):
     from postflow.sources.files import read_landing
 
-    # Made-up landing files with a byte-order mark, a blank line, CRLF endings and a last
-    # line without a line break.
+    # Made-up landing files with a byte-order mark (dropped by the reader), a blank line, CRLF
+    # endings and a last line without a line break.
     root = run_folder(spark, "landing-read").removeprefix("file:")
     os.makedirs(f"{root}/a/b", exist_ok=True)
     with open(f"{root}/a/b/one.jsonl", "w", encoding="utf-8", newline="") as out:
@@ -219,15 +219,14 @@ def test_landing_readings_agree(spark):
         out.write('{"payload":{"Id":"3"}}\n{"payload":{"Id":"4"}')
     numbered = sorted(map(tuple, read_landing(spark, root).collect()))
     assert numbered == [
-        ("a/b/one.jsonl", 1, '﻿{"payload":{"Id":"1"}}\r'),
+        ("a/b/one.jsonl", 1, '{"payload":{"Id":"1"}}\r'),
         ("a/b/one.jsonl", 2, ""),
         ("a/b/one.jsonl", 3, '{"payload":{"Id":"2"}}'),
         ("a/two.jsonl", 1, '{"payload":{"Id":"3"}}'),
         ("a/two.jsonl", 2, '{"payload":{"Id":"4"}'),
     ]
     plain = sorted(map(tuple, read_landing(spark, root, numbered=False).collect()))
-    # The line reader drops a byte-order mark at the start of a file; parsing ignores it anyway.
-    assert plain == sorted((p, v.removeprefix("﻿")) for p, _, v in numbered)
+    assert plain == sorted((p, v) for p, _, v in numbered)
 
 
 def test_land_posts_restart_is_exactly_once(spark, small_dir):
@@ -244,3 +243,23 @@ def test_land_posts_restart_is_exactly_once(spark, small_dir):
     assert sorted(map(tuple, landed.collect()), key=repr) == sorted(
         map(tuple, flatten_posts(spark, small_dir).collect()), key=repr
     )
+
+
+def test_line_numbers_across_byte_ranges(spark):
+    from postflow.sources.files import read_landing
+
+    # A made-up landing file large enough to be split into several byte ranges.
+    root = run_folder(spark, "landing-ranges").removeprefix("file:")
+    os.makedirs(root, exist_ok=True)
+    lines = [json.dumps({"payload": {"Id": str(i), "Text": "w " * (i % 50)}}) for i in range(20000)]
+    with open(f"{root}/big.jsonl", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        table = read_landing(spark, root)
+        assert table.rdd.getNumPartitions() > 4
+        got = {r.line_no: r.value for r in table.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {i + 1: line for i, line in enumerate(lines)}
