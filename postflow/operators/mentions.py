@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postflow.operators.filters import valid_posts
 from postflow.operators.windows import FIVE_BY_ONE, SlidingWindow, watermarked, windowed
-from postflow.workspace import materialize, run_folder
+from postflow.workspace import checkpointed, materialize, run_folder
 
 
 def mention_counts(posts: DataFrame, window: SlidingWindow = FIVE_BY_ONE) -> DataFrame:
@@ -43,9 +43,10 @@ def pagerank(
     Power iteration over DataFrames: each step joins the ranks to the normalised edges and
     sums contributions per target; the rank of authors who mention nobody is spread evenly.
     Iteration stops when the L1 change falls below ``tolerance``. Every step's ranks are
-    written to a run folder below the session's checkpoint root and read back: the plan of
-    the next step starts from stored ranks, so plans and lineage stay one step long and a
-    lost executor recomputes at most one step.
+    checkpointed to the session's reliable checkpoint folder: the plan of the next step
+    starts from stored ranks, so plans and lineage stay one step long and a lost executor
+    recomputes at most one step. The step's L1 change and the rank held by
+    authors who mention nobody are observed while the ranks are written, in the same job.
 
     The normalised edges are hash-partitioned by (source, slice) once and kept persisted
     with that partitioning (their lineage is one aggregation of the edge list), so a step
@@ -102,11 +103,13 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("previous_rank"),
         )
-        updated = materialize(updated, f"{run}/ranks-{step}")
-        change, dangling_mass = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("previous_rank"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
-        ).first()
+        stats = Observation(f"pagerank-step-{step}")
+        updated = checkpointed(updated.observe(
+            stats,
+            F.sum(F.abs(F.col("rank") - F.col("previous_rank"))).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ))
+        change, dangling_mass = stats.get["change"], stats.get["dangling"]
         ranks = updated.select("user_id", "dangling", "fan", "rank")
         if change < tolerance:
             break

@@ -2,8 +2,8 @@
 
 Each round joins every unresolved post with the post its pointer names and jumps the pointer
 to that post's pointer, doubling the distance covered, so a thread of depth d resolves in
-about log2(d) rounds of distributed joins. Each round's state is written to a run folder
-below the session's checkpoint root and read back, which cuts plan and lineage.
+about log2(d) rounds of distributed joins. Each round's state is checkpointed to the
+session's reliable checkpoint folder, which cuts plan and lineage.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.workspace import materialize, run_folder
+from postflow.workspace import checkpointed
 
 MAX_ROUNDS = 64
 
@@ -37,9 +37,8 @@ def thread_roots(parents: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
         F.when(F.col("parent_id").isNull(), F.col("post_id")).alias("root_post_id"),
     )
-    run = run_folder(parents.sparkSession, "threads")
-    state = materialize(state, f"{run}/round-0")
-    for round_no in range(1, max_rounds + 1):
+    state = checkpointed(state)
+    for _ in range(max_rounds):
         if state.where(F.col("root_post_id").isNull()).limit(1).count() == 0:
             break
         target = state.select(
@@ -54,5 +53,5 @@ def thread_roots(parents: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
             (F.col("depth") + F.coalesce(F.col("t_depth"), F.lit(0))).alias("depth"),
             F.col("t_root").alias("root_post_id"),
         )
-        state = materialize(done.unionByName(stepped), f"{run}/round-{round_no}")
+        state = checkpointed(done.unionByName(stepped))
     return state.select("post_id", "root_post_id", F.col("depth").cast("int").alias("depth"))

@@ -11,6 +11,7 @@ import logging
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -45,3 +46,15 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the session's checkpoint folder, computed once.
+
+    ``df`` is persisted first, so the checkpoint write reads the cached blocks instead of
+    running the plan a second time; the cache is dropped once the checkpoint is stored.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
