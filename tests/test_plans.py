@@ -10,6 +10,7 @@ from postflow.plans import reports as RP
 SINGLE_SHUFFLE = [
     RP.activity_by_reposts, RP.viral_activity, RP.activity_by_favorites, RP.overall_activity,
     RP.influential_posts, RP.repost_split, RP.language_counts, RP.location_counts, RP.hashtag_counts,
+    RP.place_counts,
     I.distinct_authors, I.repost_ratio, I.mention_edges, I.author_activity,
 ]
 
