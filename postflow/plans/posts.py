@@ -5,6 +5,8 @@ Each job takes a session and the folder holding the landed tables and returns a
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,10 @@ def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts(spark, data_dir)
 
 
+# DuckDB statement of ``flatten_archive``, for checking it.
+FLATTEN_ARCHIVE_SQL = (Path(__file__).parent / "flatten_archive.sql").read_text()
+
+
 def flatten_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed post table of the archive, without JSON parsing."""
     return archived_posts(spark, data_dir)

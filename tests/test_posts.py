@@ -105,3 +105,13 @@ def test_flatten_archive_matches_model(spark, folder):
         exp["event_time"] = model.event_time(exp["created_at_ms"])
         g = got[row["archive_seq"]]
         assert {k: g[k] for k in exp} == exp
+
+
+def test_flatten_archive_matches_sql(spark, folder):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW status_archive AS SELECT * FROM '{folder}/status_archive.parquet'")
+    expected = sorted(con.sql(P.FLATTEN_ARCHIVE_SQL).fetchall(), key=repr)
+    got = sorted(map(tuple, P.flatten_archive(spark, folder).collect()), key=repr)
+    assert got == expected
