@@ -6,6 +6,7 @@ Each job takes a session and the folder holding the landed tables and returns a
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -236,14 +237,24 @@ def run_batch_suite(spark: SparkSession, post_table: DataFrame, job: str) -> Dat
     """All eight reports over one parsed post table, each written to its own output.
 
     The post table is written once to the run folder and every report reads it from there,
-    so parsing happens once and a lost executor never forces a re-parse of the input.
+    so parsing happens once and a lost executor never forces a re-parse of the input. The
+    eight reports are submitted together, so their small final stages share the cluster
+    instead of waiting for each other.
     """
     run = run_folder(spark, job)
-    post_table.write.parquet(f"{run}/posts")
-    parsed = spark.read.parquet(f"{run}/posts")
-    for name in R.BATCH_SUITE:
-        R.tagged(name, R.report(name, parsed)).write.parquet(f"{run}/reports/{name}")
-    return union_tagged([spark.read.parquet(f"{run}/reports/{name}") for name in R.BATCH_SUITE])
+    parsed = materialize(post_table, f"{run}/posts")
+    reports = {name: R.tagged(name, R.report(name, parsed)) for name in R.BATCH_SUITE}
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        written = [
+            pool.submit(report.write.parquet, f"{run}/reports/{name}")
+            for name, report in reports.items()
+        ]
+        for future in written:
+            future.result()
+    return union_tagged([
+        spark.read.schema(report.schema).parquet(f"{run}/reports/{name}")
+        for name, report in reports.items()
+    ])
 
 
 def report_suite_batch(spark: SparkSession, data_dir: str) -> DataFrame:
