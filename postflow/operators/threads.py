@@ -8,7 +8,7 @@ session's reliable checkpoint folder, which cuts plan and lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postflow.workspace import checkpointed
@@ -26,6 +26,15 @@ def reply_parents(posts: DataFrame) -> DataFrame:
     return joined.select("post_id", parent.alias("parent_id"))
 
 
+def _checkpoint_counting_open(state: DataFrame, round_no: int) -> tuple[DataFrame, int]:
+    """Checkpoint a round's state and count its unresolved posts in the same job."""
+    observed = Observation(f"thread-round-{round_no}")
+    stored = checkpointed(state.observe(
+        observed, F.count(F.when(F.col("root_post_id").isNull(), True)).alias("open")
+    ))
+    return stored, observed.get["open"]
+
+
 def thread_roots(parents: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(post_id, root_post_id, depth) for every post of a parent table.
 
@@ -37,9 +46,9 @@ def thread_roots(parents: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
         F.when(F.col("parent_id").isNull(), F.col("post_id")).alias("root_post_id"),
     )
-    state = checkpointed(state)
-    for _ in range(max_rounds):
-        if state.where(F.col("root_post_id").isNull()).limit(1).count() == 0:
+    state, open_count = _checkpoint_counting_open(state, 0)
+    for round_no in range(1, max_rounds + 1):
+        if open_count == 0:
             break
         target = state.select(
             F.col("post_id").alias("t_id"), F.col("pointer").alias("t_pointer"),
@@ -53,5 +62,5 @@ def thread_roots(parents: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
             (F.col("depth") + F.coalesce(F.col("t_depth"), F.lit(0))).alias("depth"),
             F.col("t_root").alias("root_post_id"),
         )
-        state = checkpointed(done.unionByName(stepped))
+        state, open_count = _checkpoint_counting_open(done.unionByName(stepped), round_no)
     return state.select("post_id", "root_post_id", F.col("depth").cast("int").alias("depth"))
