@@ -14,6 +14,7 @@ and what travels between machines is those words and numbers, not the texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -78,12 +79,25 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from flushed()
 
 
-def _vocabulary(words: DataFrame) -> DataFrame:
-    """(word, count, symbol, base, within): log10 probabilities of every word.
+@dataclass(frozen=True)
+class Totals:
+    """Training tokens and different words of each symbol, from which word probabilities follow."""
 
-    ``base`` is the smoothed share of the word among all training tokens, ``within`` its share
-    among the words of its symbol.
-    """
+    tokens: np.ndarray
+    words: np.ndarray
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        """log10 of the smoothed share of words with these counts among all training tokens."""
+        return np.log10((counts + 0.5) / (self.tokens.sum() + 0.5 * (self.words.sum() + 1)))
+
+    def within(self, counts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """log10 of the words' smoothed shares among the words of their symbols."""
+        share = np.log10((counts + 0.5) / (self.tokens[symbols] + 0.5 * (self.words[symbols] + 1)))
+        return np.where(symbols < FREQUENT, 0.0, share)
+
+
+def _vocabulary(words: DataFrame) -> tuple[DataFrame, Totals]:
+    """(word, count, symbol) of every word of the corpus, and the totals of the symbols."""
     folder = run_folder(words.sparkSession, "vocabulary")
     counts = materialize(words.groupBy("word").agg(F.sum("count").alias("count")), folder)
     frequent = counts.where("count > 0").orderBy(F.desc("count"), "word").limit(FREQUENT)
@@ -92,36 +106,26 @@ def _vocabulary(words: DataFrame) -> DataFrame:
     if numbers:
         own = F.try_element_at(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]), F.col("word"))
     ending = F.crc32(F.expr("substring(word, -2, 2)")) % (SYMBOLS - FREQUENT) + FREQUENT
-    classed = counts.withColumn("own", own).withColumn("symbol", F.coalesce("own", ending).cast("int"))
-    seen = F.count(F.when(F.col("count") > 0, 1))
-    totals = classed.groupBy("symbol").agg(F.sum("count").alias("of_symbol"), seen.alias("words_of_symbol"))
-    whole = counts.agg(F.sum("count").alias("n"), seen.alias("v")).first()
-    n, v = whole["n"] or 0, whole["v"]
-
-    def smoothed(total: Column | int, words: Column | int) -> Column:
-        return F.log10((F.col("count") + 0.5) / (total + 0.5 * (words + 1)))
-
+    classed = counts.withColumn("symbol", F.coalesce(own, ending).cast("int"))
     # One row per symbol, at most SYMBOLS of them.
-    return classed.join(F.broadcast(totals), "symbol").select(
-        "word", "count", "symbol", F.lit(n).cast("long").alias("train_tokens"),
-        smoothed(F.lit(n), F.lit(v)).alias("base"),
-        F.when(F.col("own").isNotNull(), F.lit(0.0)).otherwise(smoothed(F.col("of_symbol"), F.col("words_of_symbol"))).alias("within"),
-    )
+    rows = classed.groupBy("symbol").agg(
+        F.sum("count").alias("tokens"), F.count(F.when(F.col("count") > 0, 1)).alias("words")
+    ).toPandas()
+    totals = Totals(np.zeros(SYMBOLS, np.int64), np.zeros(SYMBOLS, np.int64))
+    totals.tokens[rows["symbol"]], totals.words[rows["symbol"]] = rows["tokens"], rows["words"]
+    return classed, totals
 
 
-def _look_up(docs: pa.Table, words: pa.Table) -> pa.Table:
+def _look_up(docs: pa.Table, words: pa.Table, totals: Totals) -> pa.Table:
     """The documents of a block with counts, sums of log-probabilities and symbols."""
     slots = words.column("slot").to_numpy()
-    order = np.empty(len(slots), np.int64)
-    order[slots] = np.arange(len(slots))
-    known, base, within, symbol = (
-        words.column(name).to_numpy()[order] for name in ("count", "base", "within", "symbol")
-    )
-    known, symbol = known > 0, symbol.astype(np.uint8)
+    counts, symbols = np.empty(len(slots), np.int64), np.empty(len(slots), np.uint8)
+    counts[slots], symbols[slots] = words.column("count").to_numpy(), words.column("symbol").to_numpy()
+    known, base, within = counts > 0, totals.base(counts), totals.within(counts, symbols)
     made = []
     for tokens in docs.column("tokens"):
         ids = np.frombuffer(tokens.as_py(), np.int32)
-        made.append((len(ids), int(known[ids].sum()), float(base[ids].sum()), float(within[ids].sum()), symbol[ids].tobytes()))
+        made.append((len(ids), int(known[ids].sum()), float(base[ids].sum()), float(within[ids].sum()), symbols[ids].tobytes()))
     columns = list(zip(*made, strict=True)) or [[]] * 5
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
     return pa.Table.from_arrays(
@@ -243,17 +247,19 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), "text")
     encoded = materialize(rows.mapInArrow(_encode, ENCODED.format(id=kind)), run_folder(docs.sparkSession, "encoded"))
     words = encoded.where("word IS NOT NULL")
-    vocabulary = _vocabulary(words)
-    looked_up = words.select(F.col("block").alias("of_block"), "slot", "word").join(vocabulary, "word").select("of_block", "slot", "count", "symbol", "base", "within")
+    vocabulary, totals = _vocabulary(words)
+    # The block's words come back as three small numbers each; their probabilities follow from those.
+    looked_up = words.select(F.col("block").alias("of_block"), "slot", "word").join(vocabulary, "word").select(
+        "of_block", "slot", "count", "symbol"
+    )
     documents = encoded.where("tokens IS NOT NULL").select("block", "doc_id", "training", "tokens")
     scored = materialize(
-        documents.groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInArrow(_look_up, SCORED.format(id=kind)),
+        documents.groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInArrow(
+            lambda docs, words: _look_up(docs, words, totals), SCORED.format(id=kind)
+        ),
         run_folder(docs.sparkSession, "symbols"),
     )
-    totals = vocabulary.groupBy("symbol").agg(F.sum("count").alias("n"), F.max("train_tokens").alias("all")).toPandas()
-    shares = np.full(SYMBOLS, 0.5)
-    shares[totals["symbol"]] += totals["n"]
-    shares /= shares.sum()
+    shares = (totals.tokens + 0.5) / (totals.tokens + 0.5).sum()
     last = vocabulary.where(F.col("word") == F.lit(END)).select("symbol").first()
     end = last["symbol"] if last else 0
     parameters = _train(scored.where("training"), shares, end)
@@ -268,4 +274,4 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
             )
 
     result = scored.mapInArrow(score, f"doc_id {kind}, training boolean, n_tokens long, n_known long, base_score double, score double")
-    return result.withColumn("train_tokens", F.lit(int(totals["all"].max()) if len(totals) else 0).cast("long"))
+    return result.withColumn("train_tokens", F.lit(int(totals.tokens.sum())).cast("long"))
