@@ -71,10 +71,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     recipes = chunk_recipes(docs)
     # Partial aggregation leaves one row per group and task, so a group may hold most rows.
-    groups = recipes.groupBy("recipe").agg(
+    # Stored, they are joined by a shuffle of their own, in which Spark can split a large group.
+    groups = checkpointed(recipes.groupBy("recipe").agg(
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct((-F.col("chars")).alias("order"), F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("keep_id"),
-    )
+    ))
     return recipes.join(groups, "recipe").select(
         "doc_id",
         "keep_id",
