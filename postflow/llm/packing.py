@@ -29,7 +29,7 @@ WINDOW = 1024
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White-space runs beyond this length are encoded in parts: the split pattern backtracks in them.
 LONG_BLANKS = re.compile(r"\s{20000,}")
-RESULT = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+RESULT = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 BATCH_PIECES = 4096
 
 @dataclass
@@ -126,7 +126,7 @@ class Encoder:
     def ids(self, text: str) -> np.ndarray:
         if LONG_BLANKS.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.array(self.fast.encode(text, allowed_special="all"), "<u4")
+        return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
 
 
 def byte_characters() -> dict[str, int]:
@@ -163,17 +163,17 @@ def pack(documents: Iterator[tuple[object, np.ndarray]], window: int = WINDOW) -
     yield from levels.rest()
 
 
-def packed_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, window: int = WINDOW) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
     """All documents as token ids, packed into windows of at most ``window`` tokens.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Each document is its text's ids with
     ``end_id`` behind them; a null or empty text is ``end_id`` alone. Returns one row per piece:
     ``doc_id``, ``start`` (ids of the document before it), ``length``, ``ids_crc32`` (of the ids
     as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence
-    and ``ids``. Repeated rows are packed each on its own. An empty table gives no pieces.
+    and, unless ``with_ids`` is off, the ``ids`` themselves. Repeated rows are packed each on its own. An empty table gives no pieces.
     ``tokenizer_path`` is the tokenizer's JSON file, at the same path on every machine.
     """
-    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(RESULT).fields])
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(RESULT + ", ids array<int>" * with_ids).fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +189,7 @@ def packed_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, wind
             offset = 0
             for piece in pieces:
                 length = len(piece.ids)
-                rows.append((piece.doc_id, piece.start, length, zlib.crc32(piece.ids.tobytes()), piece.doc_tokens, first + number, offset, piece.ids))
+                rows.append((piece.doc_id, piece.start, length, zlib.crc32(piece.ids.tobytes()), piece.doc_tokens, first + number, offset, piece.ids)[:len(arrow)])
                 offset += length
             if len(rows) >= BATCH_PIECES:
                 yield as_batch(rows)

@@ -116,5 +116,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in training windows of 1,024 tokens."""
-    packed = packing.packed_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return packed.drop("ids")
+    docs = table(spark, data_dir, "documents")
+    return packing.packed_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=False)

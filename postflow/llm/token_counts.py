@@ -25,6 +25,8 @@ from postflow.llm.texts import Worker, map_texts
 WORD_END = "</w>"
 # A worker keeps the tables of this many different words before it starts afresh.
 KEPT_WORDS = 400_000
+# Words with the same first characters share the tables of these.
+STEM = 6
 # Unicode white space. Python's own notion also has four separators that tokenizers keep as text.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Pieces that are one only when whole: cut after two characters, they are two pieces.
@@ -51,6 +53,7 @@ class WordTables(dict):
         self.special = [token["content"] for token in spec["added_tokens"]]
         self.follows: dict[tuple[str, str], bool] = {}
         self.piece_counts: dict[str, list[int]] = {}
+        self.stems: dict[str, tuple[list[str], list[int], list[int]]] = {}
 
     def _follows(self, before: str, token: str) -> bool:
         """Whether the encoding of ``before`` and ``token`` joined is these two tokens."""
@@ -75,10 +78,12 @@ class WordTables(dict):
             text = self.bytes_as_text.pre_tokenize_str(piece)[0][0]
             ends = list(accumulate(len(char.encode()) for char in piece))
         vocabulary, follows, known_follows = self.vocabulary, self._follows, self.follows.get
-        last, counts, closed = [""], [0], []
+        last, counts, closed = map(list, self.stems.get(text[:STEM], ([""], [0], [])))
         char_ends = set(ends)
-        for end in range(1, len(text) + 1):
-            starts = range(max(0, end - self.longest), end)
+        start = 0
+        for end in range(len(last), len(text) + 1):
+            # Only one start is right, most often the one that was right before.
+            starts = (start, *range(max(0, end - self.longest), end))
             for start in starts:
                 token = text[start:end]
                 if token in vocabulary:
@@ -88,21 +93,24 @@ class WordTables(dict):
                         counts.append(counts[start] + 1)
                         break
             if end in char_ends:
-                for start in starts:
-                    token = text[start:end] + WORD_END
+                for first in (start, *starts):
+                    token = text[first:end] + WORD_END
                     if token in vocabulary:
-                        fits = known_follows((last[start], token))
-                        if fits or fits is None and follows(last[start], token):
-                            closed.append(counts[start] + 1)
+                        fits = known_follows((last[first], token))
+                        if fits or fits is None and follows(last[first], token):
+                            closed.append(counts[first] + 1)
                             break
+            if end == STEM:
+                self.stems[text[:STEM]] = last.copy(), counts.copy(), closed.copy()
         if len(self.piece_counts) > KEPT_WORDS:
             self.piece_counts.clear()
+            self.stems.clear()
         self.piece_counts[piece] = closed
         return closed
 
     def _word_counts(self, word: str) -> list[int]:
         counts, before = [], 0
-        for piece in self.pieces.findall(word):
+        for piece in [word] if word.isalpha() else self.pieces.findall(word):
             own = self._piece_counts(piece)
             if piece in CONTRACTIONS:
                 own = [1, 2, own[2]]
