@@ -85,3 +85,14 @@ def merge_profiles(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 def profile_view(profiles: DataFrame) -> DataFrame:
     """The user table as published: profile columns, last creation time and post count."""
     return profiles.select("user_id", *PROFILE_COLUMNS, "last_created_at_ms", "posts")
+
+
+def author_sessions(posts: DataFrame, silence: str = "30 minutes") -> DataFrame:
+    """Per author, runs of valid posts that no longer ``silence`` interrupts; one just as long continues the run."""
+    rows = valid_posts(posts).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    return rows.groupBy("user_id", F.session_window("event_time", silence)).agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(F.col("is_repost"), 1)).alias("reposts"),
+    ).drop("session_window")

@@ -36,13 +36,13 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_iterations: int = 300,
-    hot_edges: int = 1000,
 ) -> DataFrame:
     """PageRank of the mention graph (self-mentions dropped), ranks summing to 1.
 
     Power iteration over DataFrames: each step joins the ranks to the normalised edges and
     sums contributions per target; the rank of authors who mention nobody is spread evenly.
-    Iteration stops when the L1 change falls below ``tolerance``. Every step's ranks are
+    Iteration stops when the L1 change falls below ``tolerance``; if ``max_iterations`` do not
+    get there, that is an error. The edges are stored once, and every pass starts from them. Every step's ranks are
     checkpointed to the session's reliable checkpoint folder: the plan of the next step
     starts from stored ranks, so plans and lineage stay one step long and a lost executor
     recomputes at most one step. The step's L1 change and the rank held by
@@ -51,23 +51,20 @@ def pagerank(
     The normalised edges are hash-partitioned by (source, slice) once and kept persisted
     with that partitioning (their lineage is one aggregation of the edge list), so a step
     moves only node-sized data: the ranks to the edges' partitions and the per-target sums
-    back. A source with more than max(``hot_edges``, edges / partitions) out-edges, such as
-    one account mentioning a large share of all users, has its edges spread over as many
-    slices as there are partitions by a hash of the target, and its rank is sent to each
-    slice; every other source keeps one slice. At most one source per partition can be
-    that hot, so the extra rank rows stay few.
+    back. A source's edges are spread over slices by a hash of the target, as many as the
+    partitions that its share of all edges would fill, and its rank is sent to each slice. For
+    nearly all sources that is one; all sources together have at most two per partition more.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph = edges.where(F.col("src_user_id") != F.col("dst_user_id"))
+    run = run_folder(spark, "pagerank")
+    graph = materialize(edges.where(F.col("src_user_id") != F.col("dst_user_id")), f"{run}/edges")
     degree = graph.groupBy("src_user_id").agg(
         F.sum("mentions").alias("out_weight"), F.count(F.lit(1)).alias("out_edges")
     )
-    run = run_folder(spark, "pagerank")
     degree = materialize(degree, f"{run}/degree")
     total_edges = degree.agg(F.sum("out_edges")).first()[0] or 0
-    limit = max(hot_edges, total_edges // max(parts, 1))
-    fan = F.when(F.col("out_edges") > limit, F.lit(parts)).otherwise(F.lit(1))
+    fan = F.ceil(F.col("out_edges") * parts / max(total_edges, 1))
     shares = graph.join(degree, "src_user_id").select(
         "src_user_id", "dst_user_id", (F.col("mentions") / F.col("out_weight")).alias("share"),
         F.pmod(F.xxhash64("dst_user_id"), fan).alias("slice"),
@@ -113,5 +110,7 @@ def pagerank(
         ranks = updated.select("user_id", "dangling", "fan", "rank")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iterations} steps")
     shares.unpersist()
     return ranks.select("user_id", "rank")

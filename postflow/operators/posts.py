@@ -56,8 +56,8 @@ POST_COLUMNS: tuple[str, ...] = (
 
 BOM = "﻿"
 
-# Strict JSON: single-quoted strings are not JSON, so such a message has no payload.
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Strict JSON: single-quoted strings and NaN are not JSON, so such a message has no payload.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_value(value: Column | str = "value") -> Column:
@@ -91,12 +91,17 @@ def parse_payload(text: Column, schema: T.StructType = S.STATUS) -> Column:
 
     A leading byte-order mark is ignored. Malformed or truncated JSON, arrays, ``{}``,
     ``{"payload": null}`` and deletion notices give null; a payload whose members have the
-    wrong type keeps its other members (those members become null).
+    wrong type keeps its other members (those members become null). The text is parsed as the
+    only element of an array, so anything behind the object makes it malformed.
     """
-    envelope = F.from_json(
-        _strip_bom(text), T.StructType([T.StructField("payload", schema)]), JSON_OPTIONS
+    bare = _strip_bom(text)
+    envelopes = F.from_json(
+        F.concat(F.lit("["), bare, F.lit("]")),
+        T.ArrayType(T.StructType([T.StructField("payload", schema)])), JSON_OPTIONS,
     )
-    return envelope.getField("payload")
+    # A closing bracket of the text's own would end the array early and hide what follows.
+    closed = F.endswith(F.rtrim(bare, F.lit(" \t\r\n")), F.lit("}"))
+    return F.when(closed & (F.size(envelopes) == 1), F.get(envelopes, F.lit(0))).getField("payload")
 
 
 def project_posts(

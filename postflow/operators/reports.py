@@ -133,13 +133,12 @@ def suite_reports(
 # The report suite with the published thresholds and windows.
 REPORTS = suite_reports()
 
-# Streaming state of each report: (state partitions, large). Ungrouped reports hold one row
-# per open window and the language report a few per window, so a few partitions serve any
-# input volume; reports keyed by free text (locations, hashtags) grow with the data, keep
-# the session's partitions and use a disk-backed state store.
+# Streaming state of each report: (state partitions, large). All keep the session's partitions
+# (None), as the first checkpoint fixes them for good. Reports keyed by free text (locations,
+# hashtags) grow with the data and use a disk-backed state store.
 STATE: dict[str, tuple[int | None, bool]] = {
-    "average": (2, False), "viral": (2, False), "favorite": (2, False),
-    "influenced": (2, False), "retweet": (2, False), "language": (4, False),
+    "average": (None, False), "viral": (None, False), "favorite": (None, False),
+    "influenced": (None, False), "retweet": (None, False), "language": (None, False),
     "location": (None, True), "hashtag": (None, True),
 }
 

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from postflow.workspace import checkpointed
 
-MAX_ROUNDS = 64
-
 
 def reply_parents(posts: DataFrame) -> DataFrame:
-    """(post_id, parent_id): the replied post when its id is positive and another present post."""
-    reply = F.when(F.col("reply_to_post_id") > 0, F.col("reply_to_post_id").cast("string"))
-    linked = posts.select("post_id", reply.alias("reply_id"))
-    present = posts.select(F.col("post_id").alias("parent_id"))
-    joined = linked.join(present, linked["reply_id"] == present["parent_id"], "left")
+    """(post_id, parent_id): the replied post when its id is positive and another present post.
+
+    Only replies take part in the join; the other posts, most of a topic, are no one's to match.
+    """
+    stored = checkpointed(posts.select("post_id", "reply_to_post_id"))
+    is_reply = F.coalesce(F.col("reply_to_post_id") > 0, F.lit(False))
+    replies = stored.where(is_reply).select("post_id", F.col("reply_to_post_id").cast("string").alias("reply_id"))
+    present = stored.select(F.col("post_id").alias("parent_id"))
+    joined = replies.join(present, replies["reply_id"] == present["parent_id"], "left")
     parent = F.when(F.col("parent_id") != F.col("post_id"), F.col("parent_id"))
-    return joined.select("post_id", parent.alias("parent_id"))
+    others = stored.where(~is_reply).select("post_id", F.lit(None).cast("string").alias("parent_id"))
+    return joined.select("post_id", parent.alias("parent_id")).union(others)
 
 
 def _checkpoint_counting_open(state: DataFrame, round_no: int) -> tuple[DataFrame, int]:
@@ -35,19 +38,21 @@ def _checkpoint_counting_open(state: DataFrame, round_no: int) -> tuple[DataFram
     return stored, observed.get["open"]
 
 
-def thread_roots(parents: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def thread_roots(parents: DataFrame) -> DataFrame:
     """(post_id, root_post_id, depth) for every post of a parent table.
 
-    A post whose chain does not end (a reply cycle) keeps a null root after ``max_rounds``.
+    Each round doubles the distance that a pointer covers, so a chain that ends does so within
+    as many rounds as the number of posts has binary digits. What is open after that leads into
+    a cycle of replies, which has no root: those posts get a null root and a null depth.
     """
     state = parents.select(
         "post_id",
         F.col("parent_id").alias("pointer"),
-        F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
+        F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("depth"),
         F.when(F.col("parent_id").isNull(), F.col("post_id")).alias("root_post_id"),
     )
     state, open_count = _checkpoint_counting_open(state, 0)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in range(1, state.count().bit_length() + 2):
         if open_count == 0:
             break
         target = state.select(
@@ -63,4 +68,5 @@ def thread_roots(parents: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
             F.col("t_root").alias("root_post_id"),
         )
         state, open_count = _checkpoint_counting_open(done.unionByName(stepped), round_no)
-    return state.select("post_id", "root_post_id", F.col("depth").cast("int").alias("depth"))
+    depth = F.when(F.col("root_post_id").isNotNull(), F.col("depth")).cast("int")
+    return state.select("post_id", "root_post_id", depth.alias("depth"))

@@ -47,9 +47,13 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message that yields no countable post, with the first reason that applies."""
+    """Every message that yields no countable post, with the first reason that applies.
+
+    They are written to a quarantine table, which is returned as read back.
+    """
     rows = _outcomes(spark, data_dir).where(F.col("reason").isNotNull())
-    return rows.select(*KEY, "reason", decode_value("value").alias("value_text"))
+    bad = rows.select(*KEY, "reason", decode_value("value").alias("value_text"))
+    return materialize(bad, run_folder(spark, "quarantine"))
 
 
 def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +176,11 @@ def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.pagerank(mention_edges(spark, data_dir))
 
 
+def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author, runs of posts with at most 30 minutes of silence between two of them."""
+    return A.author_sessions(posts(spark, data_dir, ("user_id", "text", "created_at_ms", "event_time", "is_repost"), ()))
+
+
 # Threads and language ---------------------------------------------------------------------
 
 

@@ -33,6 +33,10 @@ REPORT_COLUMNS = (
 )
 
 
+# How many micro-batches a query remembers the progress of.
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+
+
 def topic_posts_stream(spark: SparkSession, topic_path: str, columns: Sequence[str] = REPORT_COLUMNS,
                        keep: Sequence[str] = ()) -> DataFrame:
     """The post table of a landed topic, as a stream."""
@@ -123,7 +127,8 @@ def console_report(spark: SparkSession, data_dir: str, mode: str = "update") ->
     report = R.report("language", topic_posts_stream(spark, _topic(data_dir)))
     run = run_folder(spark, "console")
     writer = sinks.console_stream(report, mode).option("checkpointLocation", f"{run}/checkpoint")
-    query = run_available(spark, writer, "console-report", state=state_settings(*R.STATE["language"]))
+    settings = state_settings(*R.STATE["language"]) | {PROGRESS_KEPT: str(2**31 - 1)}
+    query = run_available(spark, writer, "console-report", state=settings)
     progress = [
         (p["batchId"], p["numInputRows"], p["sink"].get("numOutputRows", -1))
         for p in query.recentProgress
@@ -169,18 +174,23 @@ def start_csv_suite(
 ) -> dict[str, StreamingQuery]:
     """Start one append-mode CSV stream per report and return the running queries.
 
-    Every report writes ``output/<name>`` with its own checkpoint ``checkpoints/<name>`` and
+    If one cannot start, those already running are stopped. Every report writes ``output/<name>`` with its own checkpoint ``checkpoints/<name>`` and
     its own watermark over its own filtered posts. Started again on the same folders, each
     report resumes from its checkpoint and writes no row twice.
     """
-    queries = {}
-    for name in names:
-        report = R.report(name, posts, settings)
-        writer = sinks.csv_stream(report, f"{output}/{name}", f"{checkpoints}/{name}")
-        queries[name] = start(
-            writer, f"{name}-{uuid.uuid4().hex[:8]}", available_now=available_now,
-            processing_time=processing_time, state=state_settings(*R.STATE[name]), spark=spark,
-        )
+    queries: dict[str, StreamingQuery] = {}
+    try:
+        for name in names:
+            report = R.report(name, posts, settings)
+            writer = sinks.csv_stream(report, f"{output}/{name}", f"{checkpoints}/{name}")
+            queries[name] = start(
+                writer, f"{name}-{uuid.uuid4().hex[:8]}", available_now=available_now,
+                processing_time=processing_time, state=state_settings(*R.STATE[name]), spark=spark,
+            )
+    except Exception:
+        for query in queries.values():
+            query.stop()
+        raise
     return queries
 
 

@@ -29,20 +29,9 @@ def stream_glob(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_landed_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """The landed topic as a batch table, spread over at least ``min_partitions`` tasks.
-
-    Parsing JSON is the costly step of every job and runs in the scan's tasks. A large
-    landed topic has many files and row groups, hence many tasks, and is read as it is. A
-    topic small enough to land as a few row groups would be parsed by a few tasks, so it is
-    spread round-robin over the session's default parallelism (or ``min_partitions``)
-    first; the extra shuffle only ever moves such small inputs.
-    """
-    records = spark.read.schema(KAFKA_RECORD).parquet(path)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < wanted:
-        records = records.repartition(wanted)
-    return records
+def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
+    """The landed topic as a batch table; its messages are parsed by the tasks that read them."""
+    return spark.read.schema(KAFKA_RECORD).parquet(path)
 
 
 def read_landed_topic_stream(

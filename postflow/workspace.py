@@ -7,45 +7,50 @@ fresh subfolder, so runs never collide and nothing has to be cleared.
 
 from __future__ import annotations
 
-import logging
 import tempfile
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    A session without one (a local test session) gets a fresh local folder, with a warning;
-    on a cluster ``spark.checkpoint.dir`` must name shared storage.
+    A local session without one gets a fresh local folder. On a cluster that would leave each
+    executor with files that no other machine sees, so there it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        local = tempfile.mkdtemp(prefix="postflow-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
-        sc.setCheckpointDir(local)
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="postflow-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/postflow/{job}-{uuid.uuid4().hex[:12]}"
+    """A new folder for one run of ``job`` below the checkpoint root.
+
+    Results are read from it as long as the session lives; it is removed when the session's
+    process ends.
+    """
+    folder = f"{checkpoint_root(spark)}/postflow/{job}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
 
 
 def materialize(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` once as Parquet to ``folder`` and return the stored table.
+    """Write ``df`` once as Parquet below ``folder`` and return the stored table.
 
     Cuts plan and lineage like a checkpoint, but computes the input only once: a reliable
     RDD checkpoint of an uncached plan runs it twice (once to count, once to write).
     """
-    df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    df.write.mode("errorifexists").parquet(f"{folder}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -52,7 +51,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
-
-
-def read_rows(folder: str, table: str) -> list[dict]:
-    return pq.read_table(os.path.join(folder, f"{table}.parquet")).to_pylist()

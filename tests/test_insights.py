@@ -8,7 +8,7 @@ import json
 
 import model
 import pytest
-from conftest import read_rows
+from landed import read_rows
 
 from postflow.plans import insights as I
 from postflow.plans import posts as P
@@ -273,7 +273,7 @@ def test_pagerank_spreads_a_hot_source(spark):
     rows = [("h", f"u{i}", 1 + i % 3) for i in range(40)]
     rows += [("u1", "u2", 2), ("u2", "u1", 1), ("u3", "h", 5), ("u4", "u4", 9), ("u5", "z", 1)]
     edges = spark.createDataFrame(rows, "src_user_id string, dst_user_id string, mentions long")
-    ranks = {r.user_id: r.rank for r in pagerank(edges, hot_edges=2).collect()}
+    ranks = {r.user_id: r.rank for r in pagerank(edges).collect()}
     graph = {(s, d): w for s, d, w in rows if s != d}
     nodes = sorted({u for k in graph for u in k})
     assert sorted(ranks) == nodes
@@ -288,3 +288,41 @@ def test_pagerank_spreads_a_hot_source(spark):
     assert sum(ranks.values()) == pytest.approx(1.0, abs=1e-9)
     for v in nodes:
         assert ranks[v] == pytest.approx(0.15 / n + 0.85 * (inflow[v] + dangling / n), rel=1e-6)
+
+
+def test_reply_cycles_have_no_root(spark):
+    """Made-up replies: two posts that answer each other, one that answers them, and a thread."""
+    from postflow.operators.threads import reply_parents, thread_roots
+
+    replies = [("1", 2), ("2", 1), ("3", 1), ("4", -1), ("5", 4), ("6", 5), ("7", None), ("8", 99)]
+    posts = spark.createDataFrame(replies, "post_id string, reply_to_post_id long")
+    assert {r.post_id: (r.root_post_id, r.depth) for r in thread_roots(reply_parents(posts)).collect()} == {
+        "1": (None, None), "2": (None, None), "3": (None, None),
+        "4": ("4", 0), "5": ("4", 1), "6": ("4", 2), "7": ("7", 0), "8": ("8", 0),
+    }
+
+
+def test_pagerank_that_does_not_settle_is_an_error(spark):
+    from postflow.operators.mentions import pagerank
+
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1)], "src_user_id string, dst_user_id string, mentions long")
+    with pytest.raises(RuntimeError, match="still change"):
+        pagerank(edges, max_iterations=1)
+
+
+def test_author_sessions(spark, folder, posts):
+    times = collections.defaultdict(list)
+    for p in model.valid(posts):
+        if p["user_id"] is not None and p["event_time"] is not None:
+            times[p["user_id"]].append((p["event_time"], p["is_repost"] is True))
+    expected = set()
+    for user, rows in times.items():
+        runs = []
+        for when, repost in sorted(rows):
+            if not runs or when - runs[-1][-1][0] > dt.timedelta(minutes=30):
+                runs.append([])
+            runs[-1].append((when, repost))
+        expected |= {(user, run[0][0], run[-1][0], len(run), sum(r for _, r in run)) for run in runs}
+    got = I.author_sessions(spark, folder).collect()
+    assert expected and len(got) == len(expected)
+    assert {(r.user_id, r.session_start, r.session_end, r.posts, r.reposts) for r in got} == expected

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import model
 import pytest
-from conftest import read_rows
+from landed import read_rows
 
 from postflow.plans import posts as P
 
@@ -115,3 +115,36 @@ def test_flatten_archive_matches_sql(spark, folder):
     expected = sorted(con.sql(P.FLATTEN_ARCHIVE_SQL).fetchall(), key=repr)
     got = sorted(map(tuple, P.flatten_archive(spark, folder).collect()), key=repr)
     assert got == expected
+
+
+def test_malformed_envelopes_have_no_payload(spark):
+    """Messages deliberately broken for the test: only the first is one JSON object."""
+    from pyspark.sql import functions as F
+
+    from postflow.operators.posts import parse_payload
+
+    good = '{"payload":{"Id":"1"}}'
+    texts = [good, good + " x", good + good, f"{good},{good}", good + "}", good + "]", f"[{good}]", '{"payload":{"Id":NaN}}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = {r.n: r.ok for r in rows.select("n", parse_payload(F.col("text")).isNotNull().alias("ok")).collect()}
+    assert found == {n: n == 0 for n in range(len(texts))}
+
+
+def test_sinks_keep_control_characters(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from postflow.streaming import sinks
+
+    places = ["a\bb\\b\x0c\n", "\\\b", "\0", "\0\0x", None, ""]
+    moment = dt.datetime(2026, 1, 1)
+    report = spark.createDataFrame(
+        [(moment, moment, place, n) for n, place in enumerate(places)],
+        "window_start timestamp, window_end timestamp, location string, post_count long",
+    )
+    sinks.write_csv(report, f"{tmp_path}/report")
+    assert {r.post_count: r.location for r in sinks.read_csv(spark, f"{tmp_path}/report", report.schema).collect()} == dict(enumerate(places))
+    for row in sinks.kafka_records(report, ["location"]).collect():
+        value = json.loads(row.value)
+        assert value.get("location") == places[value["post_count"]]
+        assert "\\b\\u000C" not in row.value or "\\u0008" in row.value

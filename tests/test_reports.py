@@ -7,7 +7,7 @@ import json
 
 import model
 import pytest
-from conftest import read_rows
+from landed import read_rows
 from pyspark.sql import functions as F
 
 from postflow.operators import reports as R
