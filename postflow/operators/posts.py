@@ -8,6 +8,8 @@ conversion work proportional to the report instead of to the full wire format.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +88,40 @@ def status_schema(columns: Sequence[str]) -> T.StructType:
     return S.prune(S.STATUS, paths)
 
 
+def _doubtful(value: Column, kind: T.DataType) -> Column | None:
+    """Whether a text in ``value`` may stem from a boolean, object or array; None without texts."""
+    if isinstance(kind, T.StringType):
+        return value.isin("true", "false") | F.startswith(value, F.lit("{")) | F.startswith(value, F.lit("["))
+    if isinstance(kind, T.ArrayType):
+        if _doubtful(value, kind.elementType) is None:
+            return None
+        return F.exists(value, lambda element: _doubtful(element, kind.elementType))
+    if isinstance(kind, T.StructType):
+        parts = [_doubtful(value.getField(field.name), field.dataType) for field in kind.fields]
+        return reduce(or_, found) if (found := [part for part in parts if part is not None]) else None
+    return None
+
+
+def _without_misread_texts(value: Column, json: Column, kind: T.DataType) -> Column:
+    """``value`` with null for each text that is a boolean, object or array in ``json``."""
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(json).rlike("^(BOOLEAN|OBJECT|ARRAY)"), None).otherwise(value)
+    if isinstance(kind, T.ArrayType):
+        elements = F.try_variant_get(json, "$", "array<variant>")
+        return F.when(elements.isNull(), value).otherwise(
+            F.zip_with(value, elements, lambda v, j: _without_misread_texts(v, j, kind.elementType))
+        )
+    if isinstance(kind, T.StructType):
+        members = [
+            _without_misread_texts(
+                value.getField(field.name), F.try_variant_get(json, f"$.{field.name}", "variant"), field.dataType
+            ).alias(field.name)
+            for field in kind.fields
+        ]
+        return F.when(value.isNotNull(), F.struct(*members))
+    return value
+
+
 def parse_payload(text: Column, schema: T.StructType = S.STATUS) -> Column:
     """The ``payload`` struct of one JSON envelope, or null when there is none.
 
@@ -93,15 +129,29 @@ def parse_payload(text: Column, schema: T.StructType = S.STATUS) -> Column:
     ``{"payload": null}`` and deletion notices give null; a payload whose members have the
     wrong type keeps its other members (those members become null). The text is parsed as the
     only element of an array, so anything behind the object makes it malformed.
+
+    The JSON reader turns any value into text where text is wanted. The few messages with a text
+    that looks like a boolean, object or array are read once more, with their own types.
     """
     bare = _strip_bom(text)
-    envelopes = F.from_json(
-        F.concat(F.lit("["), bare, F.lit("]")),
-        T.ArrayType(T.StructType([T.StructField("payload", schema)])), JSON_OPTIONS,
-    )
     # A closing bracket of the text's own would end the array early and hide what follows.
     closed = F.endswith(F.rtrim(bare, F.lit(" \t\r\n")), F.lit("}"))
-    return F.when(closed & (F.size(envelopes) == 1), F.get(envelopes, F.lit(0))).getField("payload")
+    envelopes = F.when(closed, F.from_json(
+        F.concat(F.lit("["), bare, F.lit("]")),
+        T.ArrayType(T.StructType([T.StructField("payload", schema)])), JSON_OPTIONS,
+    ))
+
+    def payload_of(found: Column) -> Column:
+        payload = F.get(found, F.lit(0)).getField("payload")
+        doubtful = _doubtful(payload, schema)
+        if doubtful is not None:
+            json = F.try_variant_get(F.try_parse_json(bare), "$.payload", "variant")
+            typed = F.transform(F.array(json), lambda j: _without_misread_texts(payload, j, schema))
+            payload = F.when(doubtful, F.get(typed, F.lit(0))).otherwise(payload)
+        return F.when(F.size(found) == 1, payload)
+
+    # Inside a function of its own, the parsed array is computed once for all that reads it.
+    return F.get(F.transform(F.array(envelopes), payload_of), F.lit(0))
 
 
 def project_posts(

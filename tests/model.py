@@ -37,11 +37,7 @@ def payload_of(text: str | None) -> dict | None:
 def as_string(v):
     if v is None or isinstance(v, str):
         return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return str(v)
-    return None
+    return str(v) if isinstance(v, int) and not isinstance(v, bool) else None
 
 
 def as_int(v, bounds=INT32):

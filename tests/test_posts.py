@@ -130,6 +130,28 @@ def test_malformed_envelopes_have_no_payload(spark):
     assert found == {n: n == 0 for n in range(len(texts))}
 
 
+def test_wrongly_typed_texts_are_null(spark):
+    """Messages made up for the test, with texts that are, or only look like, something else."""
+    import json
+
+    from postflow.operators.posts import flatten_messages
+
+    values = ["true", True, False, "{", {"a": 1}, '{"a":1}', ["x"], '["x"]', 17, None, "plain"]
+    payloads = [
+        {"Text": value, "Id": "7", "User": {"Id": value, "Location": "here"}, "RetweetCount": 3,
+         "UserMentionEntities": [{"Id": value}, {"Id": "9"}]}
+        for value in values
+    ]
+    payloads.append({"Text": True, "Id": "8"})
+    rows = spark.createDataFrame([(n, json.dumps({"payload": p})) for n, p in enumerate(payloads)], "n int, value string")
+    columns = ("text", "word_count", "user_id", "location", "post_id", "repost_count", "mentioned_user_ids")
+    got = {row.n: tuple(row)[1:] for row in flatten_messages(rows, columns, ("n",), "value").collect()}
+    for n, value in enumerate(values):
+        text = model.as_string(value)
+        assert got[n] == (text, model.word_count(text), text, "here", "7", 3, [text, "9"])
+    assert got[len(values)] == (None, None, None, None, "8", None, None)
+
+
 def test_sinks_keep_control_characters(spark, tmp_path):
     import datetime as dt
     import json
