@@ -4,8 +4,8 @@
         --output /shared/reports --checkpoints /shared/checkpoints
 
 Reads the posts topic from Kafka (or ``--landed-path``, a folder of landed Kafka records),
-starts one append-mode CSV stream per report and blocks; the first report that fails stops
-the others and its error ends the program.
+starts one stream per report and blocks; the first report that fails stops the others and its
+error ends the program. ``--sink`` chooses CSV folders, the console or Kafka topics.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from postflow.operators import reports as R
 from postflow.operators.posts import flatten_messages
 from postflow.operators.windows import SlidingWindow
-from postflow.plans.streams import REPORT_COLUMNS, start_csv_suite
+from postflow.plans.streams import REPORT_COLUMNS, console_sink, csv_sink, kafka_sink, start_suite
 from postflow.sources.topic import read_kafka_stream, read_landed_topic_stream
 from postflow.streaming.runner import supervise
 
@@ -26,7 +26,7 @@ from postflow.streaming.runner import supervise
 def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="postflow")
     sub = parser.add_subparsers(dest="command", required=True)
-    suite = sub.add_parser("report-suite", help="run the streaming report suite into CSV folders")
+    suite = sub.add_parser("report-suite", help="run the streaming report suite")
     source = suite.add_mutually_exclusive_group(required=True)
     source.add_argument("--bootstrap-servers", help="Kafka bootstrap servers")
     source.add_argument("--landed-path", help="folder of landed Kafka records (Parquet)")
@@ -34,7 +34,9 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     suite.add_argument("--starting-offsets", default="latest")
     suite.add_argument("--max-offsets-per-trigger", type=int)
     suite.add_argument("--min-partitions", type=int, help="split Kafka offset ranges over at least this many tasks")
-    suite.add_argument("--output", required=True, help="root of the per-report CSV folders")
+    suite.add_argument("--sink", choices=("csv", "console", "kafka"), default="csv")
+    suite.add_argument("--output", help="root of the per-report CSV folders")
+    suite.add_argument("--publish-to", help="bootstrap servers of the report topics, if not those of the posts")
     suite.add_argument("--checkpoints", required=True, help="root of the per-report checkpoints")
     suite.add_argument("--reports", default=",".join(R.STREAM_SUITE))
     suite.add_argument("--window", default="5 minutes")
@@ -46,7 +48,13 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     suite.add_argument("--influence-followers", type=int, default=300)
     suite.add_argument("--trigger", help="processing-time trigger, such as '130 seconds'")
     suite.add_argument("--available-now", action="store_true", help="work off the present input and stop")
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    args.publish_to = args.publish_to or args.bootstrap_servers
+    if args.sink == "csv" and not args.output:
+        parser.error("CSV reports need --output")
+    if args.sink == "kafka" and not args.publish_to:
+        parser.error("Kafka reports need --publish-to")
+    return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -68,8 +76,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         window=SlidingWindow(args.window, args.slide, args.watermark),
     )
     names = [n.strip() for n in args.reports.split(",") if n.strip()]
-    queries = start_csv_suite(
-        spark, posts, names, args.output, args.checkpoints, settings,
+    if args.sink == "csv":
+        sink = csv_sink(args.output, args.checkpoints)
+    elif args.sink == "console":
+        sink = console_sink(args.checkpoints)
+    else:
+        sink = kafka_sink(args.publish_to, args.checkpoints)
+    queries = start_suite(
+        spark, posts, names, sink, settings,
         available_now=args.available_now, processing_time=args.trigger,
     )
     supervise(spark, queries)

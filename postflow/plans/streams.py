@@ -9,14 +9,17 @@ continuously with the default trigger.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postflow.operators import reports as R
 from postflow.operators.posts import POST_COLUMNS, flatten_messages
+from postflow.operators.upsert import REPORT_VALUE
 from postflow.plans.reports import union_tagged
 from postflow.plans.tables import POSTS_TOPIC, table_path
 from postflow.schema import KAFKA_RECORD
@@ -162,30 +165,55 @@ def publish_location_updates(
     return _batches(spark, f"{run}/topic", records.schema).select("key", "value")
 
 
-def start_csv_suite(
+# Makes the sink of one report of a suite, from the report's name and rows.
+SuiteSink = Callable[[str, DataFrame], DataStreamWriter]
+
+
+def csv_sink(output: str, checkpoints: str) -> SuiteSink:
+    """CSV folders ``output/<name>``, written when a window closes."""
+    return lambda name, report: sinks.csv_stream(report, f"{output}/{name}", f"{checkpoints}/{name}")
+
+
+def console_sink(checkpoints: str) -> SuiteSink:
+    """The console, with every row that a micro-batch changed."""
+    return lambda name, report: sinks.console_stream(report, "update").option("checkpointLocation", f"{checkpoints}/{name}")
+
+
+def kafka_sink(bootstrap_servers: str, checkpoints: str) -> SuiteSink:
+    """Kafka topics ``reports.<name>``, with a record for every row that a micro-batch changed."""
+    return lambda name, report: sinks.kafka_stream(
+        report_records(name, report), bootstrap_servers, f"reports.{name}", f"{checkpoints}/{name}"
+    )
+
+
+def report_records(name: str, report: DataFrame) -> DataFrame:
+    """Kafka records of a suite report; whatever it counts is called ``post_count``."""
+    group = R.REPORTS[name][1]
+    return sinks.kafka_records(report.withColumnRenamed("tag_count", "post_count"), [group] if group else [])
+
+
+def start_suite(
     spark: SparkSession,
     posts: DataFrame,
     names: Sequence[str],
-    output: str,
-    checkpoints: str,
+    sink: SuiteSink,
     settings: R.SuiteSettings | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> dict[str, StreamingQuery]:
-    """Start one append-mode CSV stream per report and return the running queries.
+    """Start one stream per report and return the running queries.
 
-    If one cannot start, those already running are stopped. Every report writes ``output/<name>`` with its own checkpoint ``checkpoints/<name>`` and
-    its own watermark over its own filtered posts. Started again on the same folders, each
-    report resumes from its checkpoint and writes no row twice.
+    If one cannot start, those already running are stopped. Every report has its own checkpoint
+    and its own watermark over its own filtered posts. Started again on the same folders, each
+    report resumes from its checkpoint.
     """
     queries: dict[str, StreamingQuery] = {}
     try:
         for name in names:
-            report = R.report(name, posts, settings)
-            writer = sinks.csv_stream(report, f"{output}/{name}", f"{checkpoints}/{name}")
             queries[name] = start(
-                writer, f"{name}-{uuid.uuid4().hex[:8]}", available_now=available_now,
-                processing_time=processing_time, state=state_settings(*R.STATE[name]), spark=spark,
+                sink(name, R.report(name, posts, settings)), f"{name}-{uuid.uuid4().hex[:8]}",
+                available_now=available_now, processing_time=processing_time,
+                state=state_settings(*R.STATE[name]), spark=spark,
             )
     except Exception:
         for query in queries.values():
@@ -194,6 +222,31 @@ def start_csv_suite(
     return queries
 
 
+def publish_report_updates(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish all eight reports live, each to its own topic, keyed so that consumers can upsert.
+
+    With ``bootstrap_servers`` the records go to Kafka. Without, they go to one Parquet record
+    folder per topic, and the published records are returned with the numbers they carry.
+    """
+    run = run_folder(spark, "publish-reports")
+
+    def folder_sink(name: str, report: DataFrame) -> DataStreamWriter:
+        return sinks.batch_folder_stream(report_records(name, report), f"{run}/topics/{name}", f"{run}/checkpoints/{name}", "update")
+
+    sink = kafka_sink(bootstrap_servers, f"{run}/checkpoints") if bootstrap_servers else folder_sink
+    posts = topic_posts_stream(spark, _topic(data_dir))
+    supervise(spark, start_suite(spark, posts, R.BATCH_SUITE, sink, available_now=True))
+    if bootstrap_servers:
+        return spark.createDataFrame([], "topic string, key string, avg_words double, post_count long")
+    records = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+    published = [
+        _batches(spark, f"{run}/topics/{name}", records).select(F.lit(f"reports.{name}").alias("topic"), "key", "value")
+        for name in R.BATCH_SUITE
+    ]
+    numbers = F.from_json("value", REPORT_VALUE)
+    return reduce(DataFrame.unionByName, published).select("topic", "key", F.inline(F.array(numbers)))
+
+
 def read_csv_suite(
     spark: SparkSession, posts: DataFrame, names: Sequence[str], output: str,
     settings: R.SuiteSettings | None = None,
@@ -217,9 +270,8 @@ def run_csv_suite(
 
     A failing report stops the others and its error is raised.
     """
-    queries = start_csv_suite(
-        spark, posts, names, f"{run}/output", f"{run}/checkpoint", settings, available_now=True
-    )
+    sink = csv_sink(f"{run}/output", f"{run}/checkpoint")
+    queries = start_suite(spark, posts, names, sink, settings, available_now=True)
     supervise(spark, queries)
     return read_csv_suite(spark, posts, names, f"{run}/output", settings)
 

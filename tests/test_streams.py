@@ -110,15 +110,68 @@ def test_restart_matches_unbroken_run(spark):
     assert again == resumed  # restart without new input adds nothing
 
 
-def test_report_suite_stream(spark, small_dir):
-    suite = ST.report_suite_stream(spark, small_dir)
-    got = {r.report: r.n for r in suite.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert set(got) <= set(R.STREAM_SUITE)
-    average = sorted((r.window_start, r.window_end, r.avg_words, r.post_count)
-                     for r in suite.where("report = 'average'").collect())
-    assert average == sorted(map(tuple, ST.stream_activity_append(spark, small_dir).collect()))
-    landed = ST.landed_report_suite(spark, small_dir)
-    assert sorted(map(tuple, landed.collect()), key=repr) == sorted(map(tuple, suite.collect()), key=repr)
+def _suite_cuts(table):
+    """Per streamed report, the newest event time among the posts that move its watermark."""
+    valid = table.where("text IS NOT NULL AND created_at_ms IS NOT NULL")
+    moved = {
+        "average": "repost_count >= 0", "viral": "repost_count >= 100", "favorite": "favorite_count >= 50",
+        "influenced": "verified OR followers_count >= 300", "retweet": "true", "language": "true",
+    }
+    return {name: _max_time(valid.where(rule)) for name, rule in moved.items()}
+
+
+def test_report_suite_stream(spark, mid_dir):
+    suite = ST.report_suite_stream(spark, mid_dir).collect()
+    table = batch_posts(spark, mid_dir)
+    for name, newest in _suite_cuts(table).items():
+        expected = [r for r in R.tagged(name, R.report(name, table)).collect() if r.window_end <= newest - FIVE]
+        assert expected, name
+        assert sorted((tuple(r) for r in suite if r.report == name), key=repr) == sorted(map(tuple, expected), key=repr), name
+    landed = ST.landed_report_suite(spark, mid_dir)
+    assert sorted(map(tuple, landed.collect()), key=repr) == sorted(map(tuple, suite), key=repr)
+
+
+def test_publish_report_updates(spark, small_dir):
+    got = {}
+    for row in ST.publish_report_updates(spark, small_dir).collect():
+        key = json.loads(row.key)
+        start_ts = dt.datetime.strptime(key.pop("window_start"), "%Y-%m-%dT%H:%M:%S.%fZ")
+        del key["window_end"]
+        group = next(iter(key.values()), None)
+        got[row.topic, start_ts, group] = (row.avg_words, row.post_count)
+    expected = {}
+    table = batch_posts(spark, small_dir)
+    for name, (_, group) in R.REPORTS.items():
+        for row in map(lambda r: r.asDict(), R.report(name, table).collect()):
+            numbers = (row.get("avg_words"), row.get("post_count", row.get("tag_count")))
+            expected[f"reports.{name}", row["window_start"], row[group] if group else None] = numbers
+    assert got == expected
+    assert {topic for topic, _, _ in got} == {f"reports.{name}" for name in R.REPORTS}
+
+
+def test_report_that_cannot_start_stops_the_others(spark, small_dir):
+    posts = ST.topic_posts_stream(spark, f"{small_dir}/post_messages.parquet")
+    run = run_folder(spark, "no-start")
+    good = ST.csv_sink(f"{run}/out", f"{run}/ck")
+
+    def sink(name, report):
+        return good(name, report) if name == "average" else report.writeStream.format("no such sink made up for the test")
+
+    before = {query.id for query in spark.streams.active}
+    with pytest.raises(Exception, match="no such sink"):
+        ST.start_suite(spark, posts, ["average", "language"], sink)
+    assert {query.id for query in spark.streams.active} == before
+
+
+def test_command_line_sinks():
+    from postflow.__main__ import parse_args
+
+    posts = ["report-suite", "--landed-path", "/posts", "--checkpoints", "/ck"]
+    assert parse_args([*posts, "--sink", "console"]).sink == "console"
+    assert parse_args([*posts, "--sink", "kafka", "--publish-to", "broker:1"]).publish_to == "broker:1"
+    for incomplete in ([], ["--sink", "kafka"]):
+        with pytest.raises(SystemExit):
+            parse_args([*posts, *incomplete])
 
 
 def test_suite_resume_adds_nothing(spark, small_dir):
