@@ -65,13 +65,12 @@ def profile_updates(posts: DataFrame) -> DataFrame:
     )
 
 
-def merge_profiles(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert profile rows: per author the newest position wins and post counts add up.
+def merge_profiles(rows: DataFrame) -> DataFrame:
+    """One profile per author: the newest position wins and post counts add up.
 
-    An older row never replaces a newer one, whatever order batches arrive in. Both inputs
+    An older row never replaces a newer one, whatever order batches arrive in. Rows and result
     are in ``profile_updates`` layout, so the result can be merged again.
     """
-    rows = updates if current is None else current.unionByName(updates)
     value_cols = [*PROFILE_COLUMNS, *PROFILE_ORDER]
     merged = rows.groupBy("user_id").agg(
         F.max_by(F.struct(*value_cols), F.struct(*PROFILE_ORDER)).alias("row"),

@@ -30,7 +30,7 @@ from postflow.plans.tables import POSTS_TOPIC, REPORT_UPDATES, archived_posts, p
 from postflow.sources.topic import read_landed_topic_stream
 from postflow.streaming import sinks
 from postflow.streaming.runner import run_available
-from postflow.streaming.tables import merge_stream, read_snapshot
+from postflow.streaming.tables import merge_stream, read_table
 from postflow.workspace import materialize, run_folder
 
 KEY = ("partition", "offset")
@@ -112,8 +112,8 @@ PROFILE_SOURCE_COLUMNS = ("user_id", "created_at_ms", *A.PROFILE_COLUMNS)
 def latest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table upserted from the profile copies in posts: newest post wins.
 
-    The posts topic is streamed into a keyed snapshot table; each micro-batch merges into
-    the previous snapshot, so the table can be fed continuously and restarted safely.
+    The posts topic is streamed into a keyed table; each micro-batch adds the profiles it has,
+    so the table can be fed continuously and restarted safely.
     """
     run = run_folder(spark, "user-profiles")
     stream = topic_posts_stream(
@@ -121,7 +121,7 @@ def latest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     writer = merge_stream(A.profile_updates(stream), f"{run}/users", f"{run}/checkpoint", A.merge_profiles)
     run_available(spark, writer, "user-profiles")
-    return A.profile_view(read_snapshot(spark, f"{run}/users"))
+    return A.profile_view(read_table(spark, f"{run}/users", A.merge_profiles))
 
 
 # Windows: shares, ratios, quantiles ------------------------------------------------------
@@ -229,9 +229,9 @@ def upsert_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge update-mode report records into a keyed report table; tombstones delete."""
     run = run_folder(spark, "report-table")
     records = read_landed_topic_stream(spark, table_path(data_dir, REPORT_UPDATES))
-    writer = merge_stream(records, f"{run}/records", f"{run}/checkpoint", U.merge_records)
+    writer = merge_stream(U.identified_records(records), f"{run}/records", f"{run}/checkpoint", U.merge_records)
     run_available(spark, writer, "report-table")
-    return U.report_rows(read_snapshot(spark, f"{run}/records"))
+    return U.report_rows(read_table(spark, f"{run}/records", U.merge_records))
 
 
 # Batch suites and sinks ------------------------------------------------------------------

@@ -332,13 +332,14 @@ def test_report_records_of_any_group(spark):
     """Made-up records of a report by country: one row per country, however its key is written."""
     import datetime as dt
 
-    from postflow.operators.upsert import merge_records, report_rows
+    from postflow.operators.upsert import identified_records, merge_records, report_rows
 
     window = '"window_start":"2026-03-02T06:00:00.000Z","window_end":"2026-03-02T06:05:00.000Z"'
     keys = [f'{{{window},"place_country":"A"}}', f'{{"place_country":"A", {window}}}', f'{{{window},"place_country":"B"}}', f"{{{window}}}"]
     rows = [(k.encode(), f'{{{window},"post_count":{n}}}'.encode(), "reports.place", 0, n, dt.datetime(2026, 3, 2, 7)) for n, k in enumerate(keys)]
     rows.append((None, None, "reports.place", 0, 9, dt.datetime(2026, 3, 2, 8)))
     records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
-    merged = merge_records(None, records)
+    rows = identified_records(records)
+    merged = merge_records(rows)
     assert {r.group_value: r.post_count for r in report_rows(merged).collect()} == {"A": 1, "B": 2, None: 3}
-    assert report_rows(merge_records(merged, records)).count() == 3
+    assert report_rows(merge_records(merged.union(rows))).count() == 3
