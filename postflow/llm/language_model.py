@@ -1,11 +1,14 @@
 """Scoring texts by a log-bilinear language model over an open vocabulary.
 
-The corpus is counted once, word by word. The most frequent words are symbols of their own; the
-others share a symbol with the words of the same ending. A log-bilinear network (word vectors,
-one matrix per context position) predicts the next symbol from the two before it, and corpus
-counts give the share of a word within its symbol, so every word has a probability, unseen ones
-included, and all of them sum to one. The network learns by noise-contrastive estimation: each
-task trains on its own documents and the results are averaged, so all training text takes part.
+The corpus is counted once, word by word. Every word seen often enough to learn from is a symbol
+with vectors of its own, so their number grows with the corpus; the others share a symbol with
+words of the same ending. A log-bilinear network (word vectors, one matrix per context position)
+predicts the next symbol from the two before it, and corpus counts give the share of a word within
+a shared symbol, so every word has a probability, unseen ones included, and all of them sum to one.
+The network predicts in two steps, first a group of symbols and then one of its members, so that a
+token costs the square root of the vocabulary and not all of it. It learns by noise-contrastive
+estimation: each task trains on its own documents and the results are averaged, so all training
+text takes part.
 
 Words are looked up block by block: a block of documents names each of its different words once,
 and what travels between machines is those words and numbers, not the texts.
@@ -25,21 +28,37 @@ from pyspark.sql import functions as F
 from postflow.llm.near_dedup import LOWER
 from postflow.workspace import materialize, run_folder
 
-# Symbols: the most frequent words, then classes of the others by their last two bytes.
-SYMBOLS, FREQUENT = 256, 192
+# A word has its own symbol from this many occurrences on, and from this share of the square root
+# of all training tokens: a vocabulary of n words then takes at least n squared tokens, up to a factor.
+LEAST_SEEN, LEAST_SHARE = 5, 0.02
+# Groups: at least so many classes of words by ending, and three times as many single frequent words.
+CLASSES = 64
 CONTEXT, VECTOR = 2, 16
 BLOCK_TOKENS = 2_000_000
-NOISE, BATCH = 64, 2048
+# Noise groups of a batch, and noise symbols of each token within its class.
+NOISE, WITHIN, BATCH = 64, 4, 2048
 # Each pass trains on this share of the training documents, the last one on all of them.
-PASSES = ((0.05, 0.1), (1.0, 0.03))
+PASSES = ((0.05, 0.1), (1.0, 0.05))
+# Numbers of the network that are averaged in one piece.
+PIECE = 4096
 # The end of a document is a token, written as the word that no text contains.
 END = b""
 
-SHAPES = {"context": (SYMBOLS, VECTOR), "target": (SYMBOLS, VECTOR), "bias": (SYMBOLS,), "mix": (CONTEXT, VECTOR, VECTOR)}
 ENCODED = "block long, doc_id {id}, training boolean, tokens binary, word binary, slot int, count long"
 SCORED = "doc_id {id}, training boolean, n_tokens long, n_known long, base_score double, word_score double, symbols binary"
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Small numbers in few bytes: their lowest bytes first, then the higher ones, compressed."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 class Slots(dict):
     """Numbers words in the order they first come up."""
 
@@ -55,7 +74,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flushed() -> Iterator[pa.RecordBatch]:
         trained = [ids for _, training, ids in rows if training]
         counts = np.bincount(np.concatenate(trained), minlength=len(slots)) if trained else np.zeros(len(slots), np.int64)
-        yield batch_of(len(rows), [row[0] for row in rows], [row[1] for row in rows], [row[2].tobytes() for row in rows], None, None, None)
+        yield batch_of(len(rows), [row[0] for row in rows], [row[1] for row in rows], [packed(row[2]) for row in rows], None, None, None)
         yield batch_of(len(slots), None, None, None, list(slots), np.arange(len(slots), dtype=np.int32), counts)
 
     def batch_of(size: int, *columns) -> pa.RecordBatch:
@@ -80,9 +99,16 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @dataclass(frozen=True)
-class Totals:
-    """Training tokens and different words of each symbol, from which word probabilities follow."""
+class Symbols:
+    """The symbols of a corpus: shared ones first, then those of single words.
+
+    ``group`` has each symbol's group: the classes first, then groups of one frequent word.
+    ``tokens`` and ``words`` count the training tokens and different words of each symbol.
+    """
 
+    group: np.ndarray
+    classes: int
+    shared: int
     tokens: np.ndarray
     words: np.ndarray
 
@@ -93,39 +119,49 @@ class Totals:
     def within(self, counts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """log10 of the words' smoothed shares among the words of their symbols."""
         share = np.log10((counts + 0.5) / (self.tokens[symbols] + 0.5 * (self.words[symbols] + 1)))
-        return np.where(symbols < FREQUENT, 0.0, share)
-
-
-def _vocabulary(words: DataFrame) -> tuple[DataFrame, Totals]:
-    """(word, count, symbol) of every word of the corpus, and the totals of the symbols."""
-    folder = run_folder(words.sparkSession, "vocabulary")
-    counts = materialize(words.groupBy("word").agg(F.sum("count").alias("count")), folder)
-    frequent = counts.where("count > 0").orderBy(F.desc("count"), "word").limit(FREQUENT)
-    numbers = {bytes(row["word"]): number for number, row in enumerate(frequent.collect())}
-    own = F.lit(None).cast("int")
-    if numbers:
-        own = F.try_element_at(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]), F.col("word"))
-    ending = F.crc32(F.expr("substring(word, -2, 2)")) % (SYMBOLS - FREQUENT) + FREQUENT
-    classed = counts.withColumn("symbol", F.coalesce(own, ending).cast("int"))
-    # One row per symbol, at most SYMBOLS of them.
+        return np.where(symbols >= self.shared, 0.0, share)
+
+
+def _vocabulary(words: DataFrame) -> tuple[DataFrame, Symbols]:
+    """(word, count, symbol) of every word of the corpus, and its symbols."""
+    spark = words.sparkSession
+    counts = materialize(words.groupBy("word").agg(F.sum("count").alias("count")), run_folder(spark, "vocabulary"))
+    tokens = counts.agg(F.sum("count")).first()[0] or 0
+    ending = F.crc32(F.expr("substring(word, -2, 2)"))
+    least = max(LEAST_SEEN, LEAST_SHARE * tokens**0.5)
+    own = counts.where(F.col("count") >= least).select("word", "count", ending.alias("ending")).toPandas()
+    own = own.assign(word=own["word"].map(bytes)).sort_values(["count", "word"], ascending=[False, True])
+
+    classes = max(CLASSES, int(len(own) ** 0.5 / 2))
+    finer = classes // 4
+    shared, single = classes * finer, min(3 * classes, len(own))
+    group = np.concatenate([
+        np.repeat(np.arange(classes), finer), np.arange(classes, classes + single),
+        own["ending"].to_numpy(np.int64)[single:] % classes,
+    ])
+    numbers = pa.table({"word": pa.array(own["word"], pa.binary()), "own": np.arange(shared, len(group), dtype=np.int32)})
+    longer = F.crc32(F.expr("substring(word, -4, 4)"))
+    symbol = F.coalesce("own", (ending % classes * finer + longer % finer).cast("int"))
+    classed = counts.join(spark.createDataFrame(numbers), "word", "left").select("word", "count", symbol.alias("symbol"))
+    # One row per symbol.
     rows = classed.groupBy("symbol").agg(
         F.sum("count").alias("tokens"), F.count(F.when(F.col("count") > 0, 1)).alias("words")
     ).toPandas()
-    totals = Totals(np.zeros(SYMBOLS, np.int64), np.zeros(SYMBOLS, np.int64))
-    totals.tokens[rows["symbol"]], totals.words[rows["symbol"]] = rows["tokens"], rows["words"]
-    return classed, totals
+    symbols = Symbols(group, classes, shared, np.zeros(len(group), np.int64), np.zeros(len(group), np.int64))
+    symbols.tokens[rows["symbol"]], symbols.words[rows["symbol"]] = rows["tokens"], rows["words"]
+    return classed, symbols
 
 
-def _look_up(docs: pa.Table, words: pa.Table, totals: Totals) -> pa.Table:
+def _look_up(docs: pa.Table, words: pa.Table, totals: Symbols) -> pa.Table:
     """The documents of a block with counts, sums of log-probabilities and symbols."""
     slots = words.column("slot").to_numpy()
-    counts, symbols = np.empty(len(slots), np.int64), np.empty(len(slots), np.uint8)
+    counts, symbols = np.empty(len(slots), np.int64), np.empty(len(slots), np.int32)
     counts[slots], symbols[slots] = words.column("count").to_numpy(), words.column("symbol").to_numpy()
     known, base, within = counts > 0, totals.base(counts), totals.within(counts, symbols)
     made = []
     for tokens in docs.column("tokens"):
-        ids = np.frombuffer(tokens.as_py(), np.int32)
-        made.append((len(ids), int(known[ids].sum()), float(base[ids].sum()), float(within[ids].sum()), symbols[ids].tobytes()))
+        ids = unpacked(tokens.as_py())
+        made.append((len(ids), int(known[ids].sum()), float(base[ids].sum()), float(within[ids].sum()), packed(symbols[ids])))
     columns = list(zip(*made, strict=True)) or [[]] * 5
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
     return pa.Table.from_arrays(
@@ -136,100 +172,181 @@ def _look_up(docs: pa.Table, words: pa.Table, totals: Totals) -> pa.Table:
 
 def _contexts(symbols: np.ndarray, end: int) -> np.ndarray:
     """For each position the symbols before it, the nearest first; texts start after an end."""
-    before = np.concatenate([np.full(CONTEXT, end, np.uint8), symbols])
+    before = np.concatenate([np.full(CONTEXT, end, np.int32), symbols])
     return np.stack([before[CONTEXT - 1 - k:len(before) - 1 - k] for k in range(CONTEXT)], axis=1)
 
 
-def initial_parameters(shares: np.ndarray) -> dict[str, np.ndarray]:
+class Noise:
+    """Draws groups, and members of given groups, as often as they are in the training text."""
+
+    def __init__(self, symbols: Symbols):
+        shares = (symbols.tokens + 0.5) / (symbols.tokens + 0.5).sum()
+        self.groups = np.bincount(symbols.group, shares)
+        self.log_groups = np.log(self.groups).astype(np.float32)
+        self.log_within = np.log(shares / self.groups[symbols.group]).astype(np.float32)
+        self.members = np.argsort(symbols.group, kind="stable")
+        self.starts = np.searchsorted(symbols.group[self.members], np.arange(len(self.groups) + 1))
+        self.sums = np.concatenate([[0.0], np.cumsum(shares[self.members])])
+
+    def within(self, groups: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        first, last = self.starts[groups, None], self.starts[groups + 1, None]
+        at = self.sums[first] + rng.random((len(groups), WITHIN)) * (self.sums[last] - self.sums[first])
+        return self.members[np.clip(np.searchsorted(self.sums, at, side="right") - 1, first, last - 1)]
+
+
+def initial_parameters(noise: Noise) -> dict[str, np.ndarray]:
+    """Vectors of symbols and groups; those to be predicted end in the log of their share."""
     rng = np.random.default_rng(0)
-    made = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in SHAPES.items()}
-    return made | {"bias": np.log(shares).astype(np.float32), "mix": np.stack([np.eye(VECTOR, dtype=np.float32)] * CONTEXT)}
 
+    def vectors(size: int) -> np.ndarray:
+        return rng.normal(0, 0.1, (size, VECTOR)).astype(np.float32)
 
-def nce_step(p: dict[str, np.ndarray], contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, log_noise: np.ndarray, rate: float) -> None:
-    """One step of noise-contrastive estimation: tell the true symbols from a batch's noise.
+    return {
+        "context": vectors(len(noise.members)),
+        "target": np.column_stack([vectors(len(noise.members)), noise.log_within]),
+        "group": np.column_stack([vectors(len(noise.groups)), noise.log_groups]),
+        "mix": np.stack([np.eye(VECTOR, dtype=np.float32)] * CONTEXT),
+    }
 
-    A symbol's score is its log-probability; against noise that is ``len(noise)`` times as
-    frequent, it is true with the logistic probability of the difference.
+
+def _climb(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    """Move the named rows up their summed slopes, rows that moved much before by less."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    own, sums = ordered[first], np.add.reduceat(slopes[order], first, axis=0)
+    squares[own] += (sums**2).mean(axis=1)
+    values[own] += np.float32(rate) * sums / np.sqrt(squares[own])[:, None]
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def nce_step(
+    p: dict[str, np.ndarray], squares: dict[str, np.ndarray], symbols: Symbols, noise: Noise,
+    contexts: np.ndarray, targets: np.ndarray, rng: np.random.Generator, rate: float,
+) -> None:
+    """One step of noise-contrastive estimation: tell the true groups and symbols from noise.
+
+    A score is a log-probability; against noise that is so many times as frequent, a group or
+    symbol is true with the logistic probability of the difference.
     """
     vectors = p["context"][contexts]
-    predicted = sum(vectors[:, k] @ p["mix"][k] for k in range(CONTEXT))
-    offset = np.log(len(noise))
-    of_true = (predicted * p["target"][targets]).sum(axis=1) + p["bias"][targets] - log_noise[targets] - offset
-    of_noise = predicted @ p["target"][noise].T + p["bias"][noise] - log_noise[noise] - offset
-    pull = 1 / (1 + np.exp(np.clip(of_true, -30, 30)))
-    push = -1 / (1 + np.exp(-np.clip(of_noise, -30, 30)))
-    chosen = np.zeros((len(targets), SYMBOLS), np.float32)
-    chosen[np.arange(len(targets)), targets] = pull
-    for column, symbol in enumerate(noise):
-        chosen[:, symbol] += push[:, column]
-    to_predicted = chosen @ p["target"]
-    scale = np.float32(rate / len(targets) * 64)
-    to_target, to_bias = chosen.T @ predicted, chosen.sum(axis=0)
-    for k in range(CONTEXT):
-        to_vector = to_predicted @ p["mix"][k].T
-        sums = np.stack([np.bincount(contexts[:, k], column, SYMBOLS) for column in to_vector.T], axis=1)
-        p["mix"][k] += scale * 0.1 * (vectors[:, k].T @ to_predicted)
-        p["context"] += scale * np.clip(sums, -50, 50).astype(np.float32)
-    p["target"] += scale * np.clip(to_target, -50, 50)
-    p["bias"] += scale * np.clip(to_bias, -50, 50)
-
-
-def _train(documents: DataFrame, shares: np.ndarray, end: int) -> dict[str, np.ndarray]:
+    predicted = np.ones((len(targets), VECTOR + 1), np.float32)
+    predicted[:, :-1] = sum(vectors[:, k] @ p["mix"][k] for k in range(CONTEXT))
+
+    groups, drawn = symbols.group[targets], rng.choice(len(noise.groups), NOISE, p=noise.groups)
+    true, false = p["group"][groups], p["group"][drawn]
+    pull = _logistic(noise.log_groups[groups] + np.float32(np.log(NOISE)) - (predicted * true).sum(axis=1))[:, None]
+    push = -_logistic(predicted @ false.T - noise.log_groups[drawn] - np.float32(np.log(NOISE)))
+    to_predicted = pull * true + push @ false
+
+    inner = np.flatnonzero(groups < symbols.classes)
+    if len(inner):
+        options = np.column_stack([targets[inner], noise.within(groups[inner], rng)])
+        members, of = p["target"][options], predicted[inner]
+        errors = -_logistic((members @ of[:, :, None])[:, :, 0] - noise.log_within[options] - np.float32(np.log(WITHIN)))
+        errors[:, 0] += 1
+        to_predicted[inner] += (errors[:, None] @ members)[:, 0]
+        slopes = (errors[:, :, None] * of[:, None]).reshape(-1, VECTOR + 1)
+        _climb(p["target"], squares["target"], options.ravel(), slopes, rate)
+    _climb(p["group"], squares["group"], np.concatenate([groups, drawn]), np.concatenate([pull * predicted, push.T @ predicted]), rate)
+
+    to_predicted = to_predicted[:, :-1]
+    to_vectors = np.concatenate([to_predicted @ p["mix"][k].T for k in range(CONTEXT)])
+    slopes = np.stack([vectors[:, k].T @ to_predicted for k in range(CONTEXT)]).reshape(CONTEXT, -1)
+    _climb(p["context"], squares["context"], contexts.T.ravel(), to_vectors, rate)
+    _climb(p["mix"].reshape(CONTEXT, -1), squares["mix"], np.arange(CONTEXT), slopes, rate * 0.1)
+
+
+def _average(pieces: pa.Table) -> pa.Table:
+    """One piece of the network, averaged over tasks by the tokens that each has seen."""
+    seen = pieces.column("seen").to_numpy()
+    total = sum(n * np.frombuffer(v.as_py(), np.float32).astype(float) for n, v in zip(seen, pieces.column("numbers"), strict=True))
+    mean = (total / seen.sum()).astype(np.float32).tobytes()
+    return pa.table({"piece": pieces.column("piece")[:1], "numbers": pa.array([mean], pa.binary())})
+
+
+def _train(documents: DataFrame, symbols: Symbols, end: int) -> dict[str, np.ndarray]:
     """Parameters averaged over tasks that each train on the documents they read."""
-    parameters = initial_parameters(shares)
-    names = list(SHAPES)
+    noise = Noise(symbols)
+    parameters = initial_parameters(noise)
 
     for share, rate in PASSES:
 
         def pass_over(batches: Iterator[pa.RecordBatch], start=parameters, rate=rate) -> Iterator[pa.RecordBatch]:
             own = {name: value.copy() for name, value in start.items()}
+            squares = {name: np.full(len(value), 1e-2, np.float32) for name, value in start.items()}
             rng, seen = np.random.default_rng(TaskContext.get().partitionId()), 0
-            log_noise = np.log(shares)
             for batch in batches:
-                texts = [np.frombuffer(text.as_py(), np.uint8) for text in batch.column(0)]
+                texts = [unpacked(text.as_py()) for text in batch.column(0)]
                 targets = np.concatenate(texts)
                 contexts = np.concatenate([_contexts(text, end) for text in texts])
                 order = rng.permutation(len(targets))
                 for at in range(0, len(order), BATCH):
                     chosen = order[at:at + BATCH]
-                    nce_step(own, contexts[chosen], targets[chosen], rng.choice(SYMBOLS, NOISE, p=shares), log_noise, rate)
+                    nce_step(own, squares, symbols, noise, contexts[chosen], targets[chosen], rng, rate)
                 seen += len(targets)
             if seen:
-                flat = np.concatenate([own[name].ravel() for name in names]).astype(float)
-                yield pa.RecordBatch.from_pydict({"at": np.arange(len(flat), dtype=np.int32), "value": flat * seen, "seen": np.full(len(flat), float(seen))})
+                flat = np.concatenate([value.ravel() for value in own.values()])
+                numbers = [flat[at:at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
+                yield pa.RecordBatch.from_pydict({
+                    "piece": np.arange(len(numbers), dtype=np.int32), "numbers": pa.array(numbers, pa.binary()),
+                    "seen": np.full(len(numbers), seen, np.int64),
+                })
 
         chance = F.pmod(F.xxhash64("symbols"), F.lit(1 << 20)) / (1 << 20)
-        sums = documents.where(chance < share).select("symbols").mapInArrow(pass_over, "at int, value double, seen double")
-        rows = sums.groupBy("at").agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas().sort_values("at")
+        learned = documents.where(chance < share).select("symbols").mapInArrow(pass_over, "piece int, numbers binary, seen long")
+        rows = learned.groupBy("piece").applyInArrow(_average, "piece int, numbers binary").toPandas().sort_values("piece")
         if len(rows):
-            sizes = np.cumsum([np.prod(SHAPES[name]) for name in names])[:-1]
-            parts = np.split(rows["value"].to_numpy(np.float32), sizes)
-            parameters = {name: part.reshape(SHAPES[name]) for name, part in zip(names, parts, strict=True)}
+            flat = np.frombuffer(b"".join(rows["numbers"]), np.float32)
+            parts = np.split(flat, np.cumsum([value.size for value in parameters.values()])[:-1])
+            parameters = {name: part.reshape(parameters[name].shape) for name, part in zip(parameters, parts, strict=True)}
     return parameters
 
 
-class LogBilinear:
-    """Normalised log10 probabilities of symbols after any two others.
+def _log_total(scores: np.ndarray) -> np.ndarray:
+    """log of the sum of exponentials in each row; overwrites ``scores``."""
+    top = scores.max(axis=1, keepdims=True)
+    np.exp(np.subtract(scores, top, out=scores), out=scores)
+    return top[:, 0] + np.log(scores.sum(axis=1))
 
-    The score of a symbol is a sum over context positions, so one matrix product per position
-    scores all pairs; the normaliser of each context then takes one batched sum.
-    """
 
-    def __init__(self, p: dict[str, np.ndarray], end: int):
-        self.end = end
-        self.scores = [p["context"] @ p["mix"][k] @ p["target"].T for k in range(CONTEXT)]
-        self.scores[0] = self.scores[0] + p["bias"]
-        self.norms = np.empty((SYMBOLS, SYMBOLS), np.float32)
-        for symbol in range(SYMBOLS):
-            both = self.scores[0] + self.scores[1][symbol]
-            top = both.max(axis=1)
-            self.norms[:, symbol] = top + np.log(np.exp(both - top[:, None]).sum(axis=1))
-
-    def score(self, symbols: np.ndarray) -> float:
-        near, far = _contexts(symbols, self.end).T
-        logs = self.scores[0][near, symbols] + self.scores[1][far, symbols] - self.norms[near, far]
-        return float(logs.sum(dtype=float) / np.log(10))
+class LogBilinear:
+    """Normalised log10 probabilities of symbols after any two others."""
+
+    def __init__(self, p: dict[str, np.ndarray], symbols: Symbols, end: int):
+        self.symbols, self.end = symbols, end
+        self.ahead = [p["context"] @ p["mix"][k] for k in range(CONTEXT)]
+        self.group, self.target = p["group"], p["target"]
+        order = np.argsort(symbols.group, kind="stable")
+        starts = np.searchsorted(symbols.group[order], np.arange(symbols.classes + 1))
+        self.members = [self.target[order[a:b]] for a, b in zip(starts, starts[1:], strict=False)]
+
+    def logs(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """log10 probability of each symbol after its context."""
+        predicted = np.ones((len(symbols), VECTOR + 1), np.float32)
+        predicted[:, :-1] = sum(self.ahead[k][contexts[:, k]] for k in range(CONTEXT))
+        groups = self.symbols.group[symbols]
+        found = (predicted * self.group[groups]).sum(axis=1) - _log_total(predicted @ self.group.T)
+        order = np.argsort(groups, kind="stable")
+        starts = np.searchsorted(groups[order], np.arange(self.symbols.classes + 1))
+        for members, first, last in zip(self.members, starts, starts[1:], strict=False):
+            if first < last:
+                at = order[first:last]
+                own = predicted[at]
+                found[at] += (own * self.target[symbols[at]]).sum(axis=1) - _log_total(own @ members.T)
+        return found / np.log(10)
+
+    def scores(self, texts: list[np.ndarray]) -> np.ndarray:
+        """log10 probability of each text; none may be empty."""
+        if not texts:
+            return np.zeros(0)
+        symbols = np.concatenate(texts)
+        contexts = np.concatenate([_contexts(text, self.end) for text in texts])
+        logs = np.concatenate([self.logs(contexts[at:at + 16384], symbols[at:at + 16384]) for at in range(0, len(symbols), 16384)])
+        return np.add.reduceat(logs.astype(float), np.cumsum([0] + [len(text) for text in texts[:-1]]))
 
 
 def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
@@ -259,18 +376,17 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
         ),
         run_folder(docs.sparkSession, "symbols"),
     )
-    shares = (totals.tokens + 0.5) / (totals.tokens + 0.5).sum()
     last = vocabulary.where(F.col("word") == F.lit(END)).select("symbol").first()
     end = last["symbol"] if last else 0
-    parameters = _train(scored.where("training"), shares, end)
+    parameters = _train(scored.where("training"), totals, end)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = LogBilinear(parameters, end)
+        model = LogBilinear(parameters, totals, end)
         for batch in batches:
-            found = [model.score(np.frombuffer(text.as_py(), np.uint8)) for text in batch.column("symbols")]
+            found = model.scores([unpacked(text.as_py()) for text in batch.column("symbols")])
             words = batch.column("word_score").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(words + np.array(found, float))], names=[*batch.schema.names[:-2], "score"]
+                [*batch.columns[:-2], pa.array(words + found)], names=[*batch.schema.names[:-2], "score"]
             )
 
     result = scored.mapInArrow(score, f"doc_id {kind}, training boolean, n_tokens long, n_known long, base_score double, score double")

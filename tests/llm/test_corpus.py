@@ -259,10 +259,23 @@ def test_likelihoods(spark):
 
 
 def test_symbol_probabilities_sum_to_one():
-    shares = np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS)
-    model = language_model.LogBilinear(language_model.initial_parameters(shares), 0)
-    logs = model.scores[0][3] + model.scores[1][9] - model.norms[3, 9]
-    assert np.exp(logs).sum() == pytest.approx(1, rel=1e-4)
+    classes, size = 4, 400
+    group = np.concatenate([np.arange(size - 12) % classes, np.arange(classes, classes + 12)])
+    symbols = language_model.Symbols(group, classes, 100, np.arange(size), np.ones(size, int))
+    model = language_model.LogBilinear(language_model.initial_parameters(language_model.Noise(symbols)), symbols, 0)
+    logs = model.logs(np.tile([3, 309], (size, 1)), np.arange(size))
+    assert (10.0**logs).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_rarer_words_have_contexts_of_their_own(spark):
+    """Words of the same frequency and ending differ by what they follow, beyond the first few hundred."""
+    rng = random.Random(1)
+    pairs = [f"k{i}aa v{i}zz" for i in range(300)]
+    texts = [" ".join(rng.choices(pairs, k=100)) for _ in range(600)]
+    right, wrong = " ".join(pairs), " ".join(f"k{i}aa v{(i + 7) % 300}zz" for i in range(300))
+    found = by_id(language_model.text_likelihoods(frame(spark, [*texts, right, wrong]), F.col("doc_id") < 600))
+    assert found[600]["base_score"] == pytest.approx(found[601]["base_score"])
+    assert found[600]["score"] > found[601]["score"] + 100
 
 
 def plain_spans(text):
