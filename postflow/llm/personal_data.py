@@ -34,7 +34,7 @@ DIGIT = re.compile("[0-9]")
 # Candidate spans: up to so many words and signs, in the surroundings of a digit or an "at".
 LONGEST = 12
 AROUND = 48
-CUE = re.compile(r"[0-9@]|\b[aA][tT]\b(?=.{1,40}\b[dD][oO][tT]\b)")
+CUE = re.compile(r"[0-9]+|@|\b[aA][tT]\b(?=.{1,40}\b[dD][oO][tT]\b)")
 PARTS = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 # Last names of spelt-out domains; "look at the dot here" is no address.
 ENDINGS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "it", "uk", "eu"}
@@ -89,16 +89,15 @@ def surroundings(text: str) -> Iterator[tuple[int, int]]:
     """Stretches of text around the cues, cut at blanks; stretches that touch are one."""
     start = end = -1
     for cue in CUE.finditer(text):
-        if cue.start() < end - AROUND // 2:
-            continue
-        left = max(text.rfind(" ", 0, max(0, cue.start() - AROUND)) + 1, cue.start() - 2 * AROUND, 0)
+        furthest = max(0, cue.start() - 2 * AROUND)
+        left = max(text.rfind(" ", furthest, max(0, cue.start() - AROUND)) + 1, furthest)
         right = text.find(" ", cue.end() + AROUND, cue.end() + 2 * AROUND)
         right = min(len(text), cue.end() + 2 * AROUND) if right < 0 else right
         if left > end:
             if end > 0:
                 yield start, end
             start = left
-        end = right
+        end = max(end, right)
     if end > 0:
         yield start, end
 

@@ -306,6 +306,12 @@ def test_personal_data(spark):
     assert all([tuple(s) for s in found[i]["patterns"]] == plain_spans(text) for i, text in enumerate(usual))
 
 
+def test_surroundings_reach_past_every_cue():
+    """The address is made up for the test."""
+    text = "Call 5 now or write to jane at mailserver dot example dot com today"
+    assert any(text[a:b].find("jane at mailserver dot example dot com") >= 0 for a, b in personal_data.surroundings(text))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert exact_dedup.exact_duplicates(none).count() == 0
