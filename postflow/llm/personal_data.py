@@ -6,7 +6,7 @@ differently, such as a phone number without its country code or an address spelt
 and "dot". It scores whole candidate spans of up to ``LONGEST`` words and signs, by features that
 only a whole span has (its number of digits, its checksum, what it starts and ends with), and
 one pass of dynamic programming chooses boundaries and kinds together. It learns from the
-patterns' own finds in a sample of the corpus, half of them rewritten in such other forms.
+patterns' own finds in a sample of the corpus, as they are and rewritten in such other forms.
 """
 
 from __future__ import annotations
@@ -36,8 +36,16 @@ LONGEST = 12
 AROUND = 48
 CUE = re.compile(r"[0-9]+|@|\b[aA][tT]\b(?=.{1,40}\b[dD][oO][tT]\b)")
 PARTS = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
-# Last names of spelt-out domains; "look at the dot here" is no address.
-ENDINGS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "it", "uk", "eu"}
+# An address in words, with any last name; "look at the dot here" is none.
+SPELT = re.compile(
+    r"[a-z0-9._%+-]+(?: dot [a-z0-9._%+-]+)* at (?!(?:the|a|an|this|that|each|every|my|your|our|their|his|her|its) )"
+    r"[a-z0-9-]+(?: dot [a-z0-9-]+)* dot [a-z]{2,}"
+)
+# A phone number without country code: three or more groups with one sign between them. Groups with
+# blanks between them are also found in tables, so those start with a 0 or have 3, 3 and 4 digits.
+GROUPED = re.compile(
+    r"[0-9]{2,5}([.-])[0-9]{2,4}(?:\1[0-9]{2,4})+|0[0-9]{1,4}(?: [0-9]{2,4}){2,4}|[2-9][0-9]{2} [0-9]{3} [0-9]{4}"
+)
 # Learning reads about this many documents, and of each at most so many surroundings.
 TRAINING_DOCS, PER_DOC = 4000, 8
 EPOCHS, RATE = 8, 0.3
@@ -102,24 +110,45 @@ def surroundings(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def is_spelt_address(text: str, start: int, end: int) -> bool:
+    """Whether the span is an address in words, and not a part of a longer one."""
+    span = text[start:end].lower()
+    if " at " not in span or text[end:end + 5].lower() == " dot " or text[max(0, start - 5):start].lower() == " dot ":
+        return False
+    return SPELT.fullmatch(" ".join(span.split())) is not None
+
+
+def is_national_number(text: str, start: int, end: int, digits: int) -> bool:
+    """Whether the span is a grouped phone number, and not a part of a longer number."""
+    span = text[start:end]
+    if not (digits in (10, 11) or digits == 9 and span[0] == "0") or span.count(".") == 3:
+        return False
+    around = re.search("[0-9][.-]?$", text[max(0, start - 2):start]) or re.match("[.-]?[0-9]", text[end:end + 2])
+    return not around and GROUPED.fullmatch(span) is not None
+
+
 def features(text: str, start: int, end: int) -> list[float]:
     """What holds of the whole span ``text[start:end]``; the first entry is always 1."""
     span = text[start:end]
     digits = "".join(DIGIT.findall(span))
     numeric = all(c.isdigit() or c in " ().+-" for c in span)
-    words = span.lower().split()
-    spelt = "at" in words[1:-1] and "dot" in words[words.index("at") + 1:-1] and words[-1] in ENDINGS and not digits
+    spelt = is_spelt_address(text, start, end)
     before, after = text[start - 1:start], text[end:end + 1]
-    return [
-        1.0,
+    numbers = [
         numeric and 10 <= len(digits) <= 15 and span[0] == "+",
         numeric and 7 <= len(digits) <= 11 and span[0] == "(" and ")" in span and "-" in span,
-        numeric and span.count("(") != span.count(")"),
-        numeric and 14 <= len(digits) <= 19 and not set(span) & set("().+"),
+        numeric and is_national_number(text, start, end, len(digits)),
         numeric and 14 <= len(digits) <= 19 and passes_luhn(digits),
         span.count(".") == 3 and span.replace(".", "").isdigit() and all(span.split(".")) and small_parts(span),
+    ]
+    return [
+        1.0,
+        *numbers,
+        numeric and not any(numbers),
+        numeric and span.count("(") != span.count(")"),
+        numeric and 14 <= len(digits) <= 19 and not set(span) & set("().+"),
         span.count("@") == 1 and " " not in span and "." in span.partition("@")[2],
-        spelt and len(words) == 2 * (words.count("dot") + words.count("at")) + 1,
+        spelt,
         not numeric and "@" not in span and not spelt,
         bool(before) and (before.isalnum() or before in "+@._%-"),
         bool(after) and (after.isalnum() or after == "@"),
@@ -191,17 +220,23 @@ def _gradient(spans: list[tuple[int, int]], rows: np.ndarray, size: int, truth:
     return rows.T @ (truth - chance)
 
 
-def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
-    """The same stretch with phone numbers and e-mail addresses in their less usual forms."""
+def rewritten(text: str, spans: list[Span], grouped: bool) -> tuple[str, list[Span]]:
+    """The same stretch with phone numbers and e-mail addresses in their less usual forms.
+
+    With ``grouped``, phone numbers are digits in groups and addresses keep the digits of their names.
+    """
     made, marks, at, size = [], [], 0, 0
     for start, end, kind in spans:
         if start < at:
             continue
         found = text[start:end]
-        if kind == "phone" and "(" in found:
+        if kind == "phone" and grouped:
+            digits = "".join(DIGIT.findall(found))[-10:]
+            found = f"{digits[:3]}-{digits[3:6]}-{digits[6:]}"
+        elif kind == "phone" and "(" in found:
             found = found[found.index("("):]
         elif kind == "email":
-            name = re.sub("[^a-z]+", "", found.partition("@")[0]) or "name"
+            name = re.sub("[^a-z0-9]+" if grouped else "[^a-z]+", "", found.partition("@")[0]) or "name"
             found = f"{name} at {re.sub('[^a-z.]+', '', found.partition('@')[2]).strip('.').replace('.', ' dot ')}"
         made += [text[at:start], found]
         size += start - at
@@ -247,7 +282,7 @@ def train(docs: DataFrame) -> np.ndarray:
 
     rows = docs.where(chance < share).select("text").mapInArrow(stretches, "stretch string").distinct().toPandas()
     examples = [(text, pattern_spans(text)) for text in sorted(rows["stretch"])]
-    return fit(examples + [rewritten(text, spans) for text, spans in examples if spans])
+    return fit(examples + [rewritten(text, spans, grouped) for text, spans in examples if spans for grouped in (False, True)])
 
 
 def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:

@@ -312,6 +312,22 @@ def test_surroundings_reach_past_every_cue():
     assert any(text[a:b].find("jane at mailserver dot example dot com") >= 0 for a, b in personal_data.surroundings(text))
 
 
+def test_unusual_forms_of_personal_data(spark):
+    """Numbers and addresses here are made up for the test."""
+    usual = [f"some words {('+1 (017) 555-7713', 'jo@mail.example.com', '1.2.3.4')[n % 3]} and more words {n}" for n in range(200)]
+    forms = {
+        "jane at firma dot ch": "email", "jane99 at mail dot com": "email", "jane at mail dot example dot museum": "email",
+        "555-123-4567": "phone", "555.123.4567": "phone", "030 123 4567": "phone", "(017) 555-7713": "phone",
+    }
+    others = ["look at the dot here", "on 2024-01-15 at noon", "from 1999 2000 2001 on", "part 978-3-16-148410-0 of it"]
+    docs = frame(spark, usual)
+    weights = personal_data.train(docs)
+    for form, kind in forms.items():
+        assert personal_data.find_spans(f"write to {form} today", weights)[1] == [(9, 9 + len(form), kind)], form
+    for text in others:
+        assert personal_data.find_spans(text, weights)[1] == [], text
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert exact_dedup.exact_duplicates(none).count() == 0
