@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import exact_dedup, language_id, language_model, near_dedup, packing, personal_data, quality_model, quality_rules, source_mixing, token_counts
+from postflow.llm import decontamination, exact_dedup, language_id, language_model, near_dedup, packing, personal_data, quality_model, quality_rules, ranked_search, source_mixing, token_counts
 from postflow.llm.texts import remainder
 
 TOKEN_LIMIT = 2048
@@ -118,3 +118,18 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in training windows of 1,024 tokens."""
     docs = table(spark, data_dir, "documents")
     return packing.packed_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat a benchmark item, and which items it repeats."""
+    found = decontamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
