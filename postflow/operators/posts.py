@@ -128,18 +128,18 @@ def parse_payload(text: Column, schema: T.StructType = S.STATUS) -> Column:
     A leading byte-order mark is ignored. Malformed or truncated JSON, arrays, ``{}``,
     ``{"payload": null}`` and deletion notices give null; a payload whose members have the
     wrong type keeps its other members (those members become null). The text is parsed as the
-    only element of an array, so anything behind the object makes it malformed.
+    first of two elements of an array, the second being its checksum: whatever stands behind the
+    object hides the checksum or adds elements, which tells that the text is malformed.
 
     The JSON reader turns any value into text where text is wanted. The few messages with a text
     that looks like a boolean, object or array are read once more, with their own types.
     """
     bare = _strip_bom(text)
-    # A closing bracket of the text's own would end the array early and hide what follows.
-    closed = F.endswith(F.rtrim(bare, F.lit(" \t\r\n")), F.lit("}"))
-    envelopes = F.when(closed, F.from_json(
-        F.concat(F.lit("["), bare, F.lit("]")),
-        T.ArrayType(T.StructType([T.StructField("payload", schema)])), JSON_OPTIONS,
-    ))
+    checksum = F.xxhash64(bare)
+    element = T.StructType([T.StructField("payload", schema), T.StructField("checksum", T.LongType())])
+    envelopes = F.from_json(
+        F.concat(F.lit("["), bare, F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]")), T.ArrayType(element), JSON_OPTIONS
+    )
 
     def payload_of(found: Column) -> Column:
         payload = F.get(found, F.lit(0)).getField("payload")
@@ -148,7 +148,8 @@ def parse_payload(text: Column, schema: T.StructType = S.STATUS) -> Column:
             json = F.try_variant_get(F.try_parse_json(bare), "$.payload", "variant")
             typed = F.transform(F.array(json), lambda j: _without_misread_texts(payload, j, schema))
             payload = F.when(doubtful, F.get(typed, F.lit(0))).otherwise(payload)
-        return F.when(F.size(found) == 1, payload)
+        whole = (F.size(found) == 2) & (F.get(found, F.lit(1)).getField("checksum") == checksum)
+        return F.when(whole, payload)
 
     # Inside a function of its own, the parsed array is computed once for all that reads it.
     return F.get(F.transform(F.array(envelopes), payload_of), F.lit(0))

@@ -124,7 +124,10 @@ def test_malformed_envelopes_have_no_payload(spark):
     from postflow.operators.posts import parse_payload
 
     good = '{"payload":{"Id":"1"}}'
-    texts = [good, good + " x", good + good, f"{good},{good}", good + "}", good + "]", f"[{good}]", '{"payload":{"Id":NaN}}']
+    texts = [
+        good, good + " x", good + good, f"{good},{good}", good + "}", good + "]", f"[{good}]", '{"payload":{"Id":NaN}}',
+        good + "] {}", good + "] garbage }", good + ',{"checksum":1}]', good + "," , "," + good, f'{good},{{"checksum":1}}] }}', good[:-1],
+    ]
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     found = {r.n: r.ok for r in rows.select("n", parse_payload(F.col("text")).isNotNull().alias("ok")).collect()}
     assert found == {n: n == 0 for n in range(len(texts))}
@@ -169,4 +172,5 @@ def test_sinks_keep_control_characters(spark, tmp_path):
     for row in sinks.kafka_records(report, ["location"]).collect():
         value = json.loads(row.value)
         assert value.get("location") == places[value["post_count"]]
-        assert "\\b\\u000C" not in row.value or "\\u0008" in row.value
+        place = {0: r'"a\u0008b\\b\u000C\n"', 1: r'"\\\u0008"'}.get(value["post_count"])
+        assert place is None or f'"location":{place}' in row.value
