@@ -45,6 +45,27 @@ def activity(
     return windowed(at_least(valid_posts(posts), column, n), window, [], _activity_metrics())
 
 
+def counted_activity(posts: DataFrame) -> DataFrame:
+    """The activity report with ``row_count``, the posts behind each row, with or without an id."""
+    metrics = [*_activity_metrics(), F.count(F.lit(1)).alias("row_count")]
+    return windowed(at_least(valid_posts(posts), "repost_count", 0), FIVE_BY_ONE, [], metrics)
+
+
+def corrections(streamed: DataFrame, recounted: DataFrame) -> DataFrame:
+    """The windows of a recount that a streamed report lacks or didn't count in full.
+
+    Both have the columns of ``counted_activity``; the stream counted a part of the recounted
+    posts. Returns the recounted rows and ``streamed_post_count``, null for a missing window.
+    """
+    before = streamed.select(
+        F.col("window_start").alias("streamed_start"), F.col("post_count").alias("streamed_post_count"),
+        F.col("row_count").alias("streamed_rows"),
+    )
+    joined = recounted.join(before, F.col("window_start") == F.col("streamed_start"), "left")
+    lost = F.col("streamed_rows").isNull() | (F.col("streamed_rows") != F.col("row_count"))
+    return joined.where(lost).drop("streamed_start", "streamed_rows")
+
+
 def overall_activity(posts: DataFrame, window: SlidingWindow = FIVE_BY_ONE) -> DataFrame:
     """Mean word count and post count per window over all valid posts, with no threshold."""
     return windowed(valid_posts(posts), window, [], _activity_metrics())

@@ -20,6 +20,7 @@ from postflow.operators import language as LANG
 from postflow.operators import mentions as M
 from postflow.operators import quality as Q
 from postflow.operators import reports as R
+from postflow.operators import responses as RT
 from postflow.operators import threads as TH
 from postflow.operators import upsert as U
 from postflow.operators.dedupe import earliest_per_key
@@ -156,6 +157,11 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.approx_top_tokens(posts(spark, data_dir, ("text", "created_at_ms", "event_time"), ()))
 
 
+def hashtag_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hashtag tokens of each 5-minute window that most outrun their pace of the hour before."""
+    return H.surging_tokens(posts(spark, data_dir, ("text", "created_at_ms", "event_time"), ()))
+
+
 # Mentions --------------------------------------------------------------------------------
 
 MENTION_COLUMNS = ("user_id", "text", "created_at_ms", "event_time", "mentioned_user_ids")
@@ -190,6 +196,13 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return TH.thread_roots(TH.reply_parents(rows))
 
 
+def response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how quickly each account answers other accounts' posts."""
+    columns = ("post_id", "text", "created_at_ms", "user_id", "reply_to_post_id")
+    rows = materialize(_deduped(spark, data_dir, columns), run_folder(spark, "responses"))
+    return RT.response_times(rows, TH.reply_parents(rows))
+
+
 def _held_out(post_id: F.Column) -> F.Column:
     return F.substring(post_id, -1, 1).isin("0", "1")
 

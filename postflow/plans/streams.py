@@ -23,11 +23,12 @@ from postflow.operators.upsert import REPORT_VALUE
 from postflow.plans.reports import union_tagged
 from postflow.plans.tables import POSTS_TOPIC, table_path
 from postflow.schema import KAFKA_RECORD
-from postflow.sources.files import number_lines, read_landing_stream
+from postflow.sources.files import number_lines, read_landing, read_landing_stream
 from postflow.sources.topic import read_landed_topic_stream
 from postflow.streaming import sinks
+from postflow.streaming.deletions import delete_posts, deletion_notices, read_posts
 from postflow.streaming.runner import run_available, start, state_settings, supervise
-from postflow.workspace import run_folder
+from postflow.workspace import materialize, remove_files, run_folder
 
 # Members the suite reports read; each report stream parses only these.
 REPORT_COLUMNS = (
@@ -313,7 +314,8 @@ def file_stream_posts(spark: SparkSession, landing: str, files_per_batch: int |
 
 
 def landing_activity(
-    spark: SparkSession, landing: str, run: str, flush: bool = True
+    spark: SparkSession, landing: str, run: str, flush: bool = True,
+    activity: Callable[[DataFrame], DataFrame] = R.activity,
 ) -> DataFrame:
     """The activity report over a landing folder, one file per micro-batch, in append mode.
 
@@ -322,7 +324,7 @@ def landing_activity(
     its checkpoint: offsets, watermark and window state carry over, so a stream paused with
     ``flush=False`` and resumed gives the rows of an unbroken run.
     """
-    report = R.activity(landing_posts_stream(spark, landing))
+    report = activity(landing_posts_stream(spark, landing))
     writer = _parquet_append(report, f"{run}/output", f"{run}/checkpoint")
     run_available(
         spark, writer, f"landing-activity-{run.rsplit('-', 1)[-1]}", flush=flush,
@@ -336,6 +338,23 @@ def stream_late_data(spark: SparkSession, landing: str) -> DataFrame:
     return landing_activity(spark, landing, run_folder(spark, "late-data"))
 
 
+def correct_streamed_report(spark: SparkSession, landing: str) -> DataFrame:
+    """The rows that correct a day's streamed activity report, and the corrected report, stored.
+
+    The report is streamed from a landing folder; late posts are lost and the last windows never
+    close. Afterwards the folder is counted again, and every window in which a post is missing gives
+    a row. The corrected report goes to ``corrected`` in the run's folder.
+    """
+    run = run_folder(spark, "corrected-report")
+    streamed = landing_activity(spark, landing, f"{run}/stream", activity=R.counted_activity)
+    posts = flatten_messages(read_landing(spark, landing, numbered=False), REPORT_COLUMNS, (), text_column="value")
+    recounted = materialize(R.counted_activity(posts), f"{run}/recount")
+    found = materialize(R.corrections(streamed, recounted), f"{run}/corrections")
+    right = streamed.join(found.select("window_start"), "window_start", "left_anti")
+    right.unionByName(found.drop("streamed_post_count")).drop("row_count").write.parquet(f"{run}/corrected")
+    return found.drop("row_count")
+
+
 def land_topic(spark: SparkSession, topic_path: str, table: str, checkpoint: str) -> None:
     """Land a topic once as the typed, unfiltered post table in Parquet, exactly once.
 
@@ -359,6 +378,18 @@ def land_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(landed_schema(spark)).parquet(f"{run}/posts")
 
 
+def land_and_delete(spark: SparkSession, data_dir: str, notices: DataFrame) -> DataFrame:
+    """Land the posts topic, then remove the posts that deletion notices name; returns the table.
+
+    The files that the deletion replaced were made by this run and are removed with their posts.
+    """
+    run = run_folder(spark, "deletions")
+    table, schema = f"{run}/posts", landed_schema(spark)
+    land_topic(spark, _topic(data_dir), table, f"{run}/checkpoint")
+    remove_files(spark, run, delete_posts(spark, table, schema, deletion_notices(notices)))
+    return read_posts(spark, table, schema)
+
+
 def landed_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic once, then run the six report streams from the landed Parquet table."""
     run = run_folder(spark, "landed-suite")

@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+# The run folders of this process.
+_MADE: set[str] = set()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
@@ -40,9 +45,26 @@ def run_folder(spark: SparkSession, job: str) -> str:
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(path)
     files.deleteOnExit(path)
+    _MADE.add(folder)
     return folder
 
 
+def remove_files(spark: SparkSession, run: str, files: Sequence[str]) -> None:
+    """Remove ``files`` that a job wrote below its own run folder ``run``.
+
+    Only folders that ``run_folder`` made for this process qualify.
+    """
+    if run not in _MADE:
+        raise ValueError(f"{run} was not made by this process")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    below = hadoop_path(run).toUri().getPath().rstrip("/") + "/"
+    for file in files:
+        path = hadoop_path(file)
+        if ".." in file or not path.toUri().getPath().startswith(below):
+            raise ValueError(f"{file} does not lie in {run}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)
+
+
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` once as Parquet below ``folder`` and return the stored table.
 
@@ -63,3 +85,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     stored = cached.checkpoint(eager=True)
     cached.unpersist()
     return stored
+
+
+def stored_attempts(spark: SparkSession, path: str, kind: str, number: int | str = "*") -> dict[int, str]:
+    """By number, the folder of one complete attempt at each ``<kind>=<number>`` below ``path``.
+
+    Attempts are folders that Spark has finished writing. With a ``number`` only its folder is
+    looked into.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    pattern = hadoop_path(f"{path}/{kind}={number}/*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for status in files.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        at = int(attempt.getParent().getName().partition("=")[2])
+        found[at] = min(found.get(at, attempt.toString()), attempt.toString())
+    return found
