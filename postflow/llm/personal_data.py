@@ -12,6 +12,7 @@ patterns' own finds in a sample of the corpus, as they are and rewritten in such
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,11 @@ Span = tuple[int, int, str]
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGIT = re.compile("[0-9]")
+NUMERIC = re.compile("[0-9 ().+-]+")
 
 # Candidate spans: up to so many words and signs, in the surroundings of a digit or an "at".
 LONGEST = 12
@@ -46,8 +49,10 @@ SPELT = re.compile(
 GROUPED = re.compile(
     r"[0-9]{2,5}([.-])[0-9]{2,4}(?:\1[0-9]{2,4})+|0[0-9]{1,4}(?: [0-9]{2,4}){2,4}|[2-9][0-9]{2} [0-9]{3} [0-9]{4}"
 )
-# Learning reads about this many documents, and of each at most so many surroundings.
-TRAINING_DOCS, PER_DOC = 4000, 8
+# Candidate spans are scored for so many words and signs at a time, which bounds memory.
+BLOCK = 2000
+# Learning reads all surroundings in about this many documents, in pieces of so many characters.
+TRAINING_DOCS, PIECE = 4000, 500
 EPOCHS, RATE = 8, 0.3
 # A span must be this many times as likely as its words being ordinary text.
 MARGIN = 2.0
@@ -131,7 +136,7 @@ def features(text: str, start: int, end: int) -> list[float]:
     """What holds of the whole span ``text[start:end]``; the first entry is always 1."""
     span = text[start:end]
     digits = "".join(DIGIT.findall(span))
-    numeric = all(c.isdigit() or c in " ().+-" for c in span)
+    numeric = NUMERIC.fullmatch(span) is not None
     spelt = is_spelt_address(text, start, end)
     before, after = text[start - 1:start], text[end:end + 1]
     numbers = [
@@ -139,7 +144,7 @@ def features(text: str, start: int, end: int) -> list[float]:
         numeric and 7 <= len(digits) <= 11 and span[0] == "(" and ")" in span and "-" in span,
         numeric and is_national_number(text, start, end, len(digits)),
         numeric and 14 <= len(digits) <= 19 and passes_luhn(digits),
-        span.count(".") == 3 and span.replace(".", "").isdigit() and all(span.split(".")) and small_parts(span),
+        IP.fullmatch(span) is not None and small_parts(span),
     ]
     return [
         1.0,
@@ -157,46 +162,59 @@ def features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
-def candidates(text: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]], np.ndarray]:
-    """Words and signs of a stretch, candidate spans as (first, last + 1) of them, and features."""
-    parts = [m.span() for m in PARTS.finditer(text)]
-    digits = np.cumsum([0] + [len(DIGIT.findall(text[a:b])) for a, b in parts])
+def parts_of(text: str) -> np.ndarray:
+    """Where the words and signs of a stretch start and end, a row each."""
+    return np.fromiter((at for part in PARTS.finditer(text) for at in part.span()), np.int64).reshape(-1, 2)
+
+
+def candidates(text: str, parts: list[list[int]], starts: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Candidate spans that start at one of the first ``starts`` parts, as (first, last + 1) of the
+    parts, and their features."""
+    digits = np.cumsum([0] + [len(DIGIT.findall(text, a, b)) for a, b in parts])
     signs = np.cumsum([0] + [text[a:b].lower() in ("@", "dot") for a, b in parts])
     spans = [
-        (i, j) for i in range(len(parts)) for j in range(i + 1, min(i + LONGEST, len(parts)) + 1)
+        (i, j) for i in range(starts) for j in range(i + 1, min(i + LONGEST, len(parts)) + 1)
         if 4 <= digits[j] - digits[i] <= 19 or signs[j] > signs[i]
     ]
-    rows = [features(text, parts[i][0], parts[j - 1][1]) for i, j in spans]
-    return parts, spans, np.array(rows, float)
+    return spans, np.array([features(text, parts[i][0], parts[j - 1][1]) for i, j in spans], float)
+
+
+def likely_spans(text: str, parts: np.ndarray, weights: np.ndarray) -> dict[int, list[tuple[int, float, int]]]:
+    """By end, the spans that are likelier an entity than ordinary text: start, score and kind."""
+    ending: dict[int, list[tuple[int, float, int]]] = {}
+    for block in range(0, len(parts), BLOCK):
+        near = parts[block:block + BLOCK + LONGEST].tolist()
+        spans, rows = candidates(text, near, min(BLOCK, len(near)))
+        if not spans:
+            continue
+        scores = rows @ weights - np.log(MARGIN)
+        for number in np.flatnonzero(scores.max(axis=1) > 0).tolist():
+            first, last = spans[number]
+            kind = int(scores[number].argmax())
+            ending.setdefault(block + last, []).append((block + first, float(scores[number, kind]), kind))
+    return ending
 
 
 def best_spans(text: str, weights: np.ndarray) -> list[Span]:
     """The most likely division of a stretch into entities and ordinary words."""
-    parts, spans, rows = candidates(text)
-    if not spans:
+    parts = parts_of(text)
+    ending = likely_spans(text, parts, weights)
+    if not ending:
         return []
-    scores = rows @ weights - np.log(MARGIN)
-    ending: dict[int, list[int]] = {}
-    for number, (_, last) in enumerate(spans):
-        if scores[number].max() > 0:
-            ending.setdefault(last, []).append(number)
-    best, back = [0.0], [None]
+    best, chosen = array("d", [0.0]), {}
     for position in range(1, len(parts) + 1):
-        value, choice = best[-1], None
-        for number in ending.get(position, ()):
-            total = best[spans[number][0]] + scores[number].max()
-            if total > value:
-                value, choice = total, number
+        value = best[-1]
+        for first, score, kind in ending.get(position, ()):
+            if best[first] + score > value:
+                value, chosen[position] = best[first] + score, (first, kind)
         best.append(value)
-        back.append(choice)
     found, position = [], len(parts)
     while position:
-        number = back[position]
-        if number is None:
+        if position not in chosen:
             position -= 1
             continue
-        first, last = spans[number]
-        found.append((parts[first][0], parts[last - 1][1], KINDS[int(scores[number].argmax())]))
+        first, kind = chosen[position]
+        found.append((int(parts[first][0]), int(parts[position - 1][1]), KINDS[kind]))
         position = first
     return found[::-1]
 
@@ -249,7 +267,8 @@ def fit(examples: list[tuple[str, list[Span]]]) -> np.ndarray:
     """Weights by feature and kind that make the given divisions likely."""
     prepared = []
     for text, spans in examples:
-        parts, options, rows = candidates(text)
+        parts = parts_of(text).tolist()
+        options, rows = candidates(text, parts, len(parts))
         if options:
             number = {(parts[i][0], parts[j - 1][1]): n for n, (i, j) in enumerate(options)}
             truth = np.zeros((len(options), len(KINDS)))
@@ -269,6 +288,11 @@ def fit(examples: list[tuple[str, list[Span]]]) -> np.ndarray:
     return weights
 
 
+def pieces(stretch: str) -> list[str]:
+    """A stretch in pieces of about ``PIECE`` characters, cut at blanks where there are any."""
+    return re.findall(f"(?s).{{1,{PIECE}}}(?:\\S{{0,{PIECE}}})", stretch)
+
+
 def train(docs: DataFrame) -> np.ndarray:
     """Learn span weights from the patterns' finds in a bounded sample of ``docs``."""
     share = TRAINING_DOCS / max(docs.count(), 1)
@@ -277,7 +301,7 @@ def train(docs: DataFrame) -> np.ndarray:
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text for text in batch.column(0).to_pylist() if text]
-            found = [text[a:b] for text in texts for _, (a, b) in zip(range(PER_DOC), surroundings(text), strict=False)]
+            found = [piece for text in texts for a, b in surroundings(text) for piece in pieces(text[a:b])]
             yield pa.RecordBatch.from_pydict({"stretch": pa.array(found, pa.string())})
 
     rows = docs.where(chance < share).select("text").mapInArrow(stretches, "stretch string").distinct().toPandas()
@@ -304,7 +328,8 @@ def personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per input row:
     ``doc_id``, ``patterns`` and ``spans``, arrays of (start, end, kind) in characters, end
     exclusive. ``patterns`` has the patterns' finds alone, ``spans`` also those of the model that
-    overlap none of them. A null text counts as empty and has no spans.
+    overlap none of them. A null text counts as empty and has no spans. Repeated rows each have a row
+    of the result, and an empty table gives an empty one.
     """
     span = "array<struct<start: int, end: int, kind: string>>"
 

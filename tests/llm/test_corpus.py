@@ -283,7 +283,7 @@ def plain_spans(text):
     found = [(*m.span(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [(*m.span(), "ip") for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if max(map(int, m.group().split("."))) <= 255]
     for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
-        digits = [int(c) for c in m.group() if c.isdigit()][::-1]
+        digits = [int(c) for c in m.group() if c in "0123456789"][::-1]
         total = sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
         if 14 <= len(digits) <= 19 and total % 10 == 0:
             found.append((*m.span(), "card"))
@@ -306,6 +306,36 @@ def test_personal_data(spark):
     assert all([tuple(s) for s in found[i]["patterns"]] == plain_spans(text) for i, text in enumerate(usual))
 
 
+def test_spans_are_the_best_division(monkeypatch):
+    """The search against every way to divide short texts, made up here, also with tiny blocks."""
+    rng = np.random.default_rng(8)
+    words = ["555", "(017)", "-", "7713", "4417", "@", "a.b", "at", "mail", "dot", "com", "12.34.56.78²", "①", "+1", "77"]
+    weights = rng.normal(0.4, 1.0, (len(personal_data.features("0", 0, 1)), len(personal_data.KINDS)))
+    for round_ in range(150):
+        monkeypatch.setattr(personal_data, "BLOCK", 1 + round_ % 5)
+        text = " ".join(rng.choice(words, rng.integers(1, 5)))
+        parts = personal_data.parts_of(text).tolist()
+        options, rows = personal_data.candidates(text, parts, len(parts))
+        scores = dict(zip(options, (rows @ weights).max(axis=1) - np.log(personal_data.MARGIN), strict=True)) if options else {}
+
+        def best(i):
+            if i >= len(parts):
+                return 0.0
+            return max([best(i + 1)] + [scores[i, j] + best(j) for j in range(i + 1, len(parts) + 1) if (i, j) in scores])
+
+        places = {(parts[i][0], parts[j - 1][1]): score for (i, j), score in scores.items()}
+        found = personal_data.best_spans(text, weights)
+        assert sum(places[a, b] for a, b, _ in found) == pytest.approx(best(0)), text
+        assert all(x[1] <= y[0] for x, y in zip(found, found[1:], strict=False))
+
+
+def test_any_digits_are_safe():
+    """Addresses and numbers here are made up for the test."""
+    weights = np.zeros((len(personal_data.features("0", 0, 1)), len(personal_data.KINDS)))
+    for text in ("192.168.10.1² note", "10.20.30.² x", "12.34.56.78²", "① 5551234567 ²²²²", "٣٤٥٦٧٨٩٠١٢ 1.2.3.٤"):
+        assert personal_data.find_spans(text, weights)[0] == plain_spans(text)
+
+
 def test_surroundings_reach_past_every_cue():
     """The address is made up for the test."""
     text = "Call 5 now or write to jane at mailserver dot example dot com today"
