@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.texts import squeezed, text_or_empty
+from postflow.llm.texts import squeezed, text_or_empty, without_rows
 from postflow.workspace import checkpointed
 
 CHUNK = 512
@@ -86,6 +86,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat another one's text; all columns stay."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` with one row of each group of equal texts, the longest as written; all columns stay.
+
+    Rows are told apart by their place, so null and repeated ids cost no document. All empty and
+    null texts are one group, and a row that is there twice stays once. An empty table stays empty.
+    """
+    return without_rows(docs, lambda rows: exact_duplicates(rows).where(~F.col("kept")))

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from postflow.llm.texts import Worker, map_texts
 
 FEATURES = 1 << 15
-# The classifiers learn from about this many texts of each language, and of so many languages.
+# The classifiers learn every language from about this many of its texts.
 TEXTS_PER_LANGUAGE = 5000
-LANGUAGES = 200
 UNDETERMINED = "und"
 # A second-best language with at least this probability makes a text ambiguous.
 AMBIGUOUS = 0.2
@@ -89,13 +88,14 @@ class LanguageModel:
         found = self.probabilities(text)
         best = int(found.argmax())
         second = np.delete(found, best).max(initial=0)
-        return self.languages[best], float(found[best]), bool(second >= AMBIGUOUS)
+        certain = 0.0 if self.languages == [UNDETERMINED] else float(found[best])
+        return self.languages[best], certain, bool(second >= AMBIGUOUS)
 
 
 def _training_texts(labelled: DataFrame) -> tuple[list[str], DataFrame]:
     """The languages to learn, and (label number, text) of a bounded share of their texts."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     names = sorted(row["lang"] for row in counts)
     if not names:
         return [], labelled
@@ -168,6 +168,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per input row:
     ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``. A text that is null or has no
     letter gets ``und`` with score 0, and so does every text if the model learned no language.
+    Repeated rows are judged alike, and an empty table gives an empty result.
     """
 
     def make() -> Worker:

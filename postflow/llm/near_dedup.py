@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.components import connected_components
-from postflow.llm.texts import Worker, map_texts
+from postflow.llm.texts import Worker, map_texts, without_rows
 from postflow.workspace import checkpointed
 
 SHINGLE_WORDS = 4
@@ -203,7 +203,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component, the one that names it; all columns stay."""
-    found = near_duplicates(docs)
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` with one row of each component of near duplicates; all columns stay.
+
+    Rows are told apart by their place, so null and repeated ids cost no document. Texts without
+    words are one component, and a row that is there twice stays once. An empty table stays empty.
+    """
+    return without_rows(docs, lambda rows: near_duplicates(rows).where("doc_id <> component_id"))

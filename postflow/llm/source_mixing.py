@@ -8,13 +8,13 @@ epochs as long as they fit, then the prefix of one more epoch, in that epoch's o
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.texts import WORD, text_or_empty
+from postflow.llm.texts import WORD, numbered, text_or_empty
 from postflow.workspace import checkpointed
 
 LEVELS = ("domain", "lang", "source")
@@ -88,13 +88,13 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     return nodes.select(*LEVELS, "budget")
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """How often a mixture takes each document.
 
     Takes ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored. ``tokens``
     counts a document's tokens (default: its words). Returns one row per input row: ``doc_id``,
     ``domain``, ``lang``, ``source``, ``tokens``, ``leaf_tokens`` and ``leaf_budget`` of its leaf,
-    and ``copies``, the number of epochs that take it.
+    and ``copies``, the number of epochs that take it. Columns named in ``keep`` come first.
 
     A null language or source is a node of its own, named ``none``. A null text has no tokens;
     documents without tokens come with the first whole epoch or prefix that reaches them.
@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     """
     named = F.coalesce(F.col("source"), F.lit("none"))
     slim = checkpointed(docs.select(
-        "doc_id",
+        *keep, "doc_id",
         _lookup(mixture.domains, named, "other").alias("domain"),
         F.coalesce(F.col("lang"), F.lit("none")).alias("lang"),
         named.alias("source"),
@@ -129,15 +129,20 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     # The document that crosses the budget is taken if at least half of it fits.
     extra = (F.col("epochs") < mixture.max_epochs) & (F.col("end") - F.col("tokens") / 2 <= rest)
     return reached.select(
-        "doc_id", *LEVELS, "tokens", "leaf_tokens", "leaf_budget",
+        *keep, "doc_id", *LEVELS, "tokens", "leaf_tokens", "leaf_budget",
         (F.col("epochs") + extra.cast("long")).alias("copies"),
     )
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """``docs`` with each document as often as the mixture takes it; all columns stay."""
-    copies = mix_sources(docs, mixture).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    taken = docs.join(copies.dropDuplicates(["_id"]), docs["doc_id"].eqNullSafe(F.col("_id")))
-    if mixture.max_epochs > 1:
-        taken = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return taken.select(*[docs[name] for name in docs.columns])
+def mixed_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+    """``docs`` with each row as often as the mixture takes it; all columns stay.
+
+    Rows are told apart by their place, so null and repeated ids are no trouble; see ``mix_sources``
+    for null languages, sources and texts. An empty table stays empty.
+    """
+    rows, number = numbered(docs)
+    copies = mix_sources(rows, mixture, tokens, keep=(number,)).where("copies > 0").select(
+        number, F.sequence(F.lit(1), F.col("copies").cast("int")).alias(f"{number}_copies")
+    )
+    columns = [rows[name] for name in docs.columns]
+    return rows.join(copies, number).select(*columns, F.explode(copies[f"{number}_copies"]).alias(number)).drop(number)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from postflow.workspace import materialize, run_folder
+
 # The characters between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 # A word: a run of anything else.
@@ -40,6 +42,30 @@ def remainder(doc_id: str, parts: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored with a number for each row, and the name of that column.
+
+    Ids may be null or repeated; these numbers are neither. The name is one that ``docs`` lacks.
+    """
+    name, taken = "row_number", {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    rows = docs.withColumn(name, F.monotonically_increasing_id())
+    return materialize(rows, run_folder(docs.sparkSession, "numbered")), name
+
+
+def without_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` returns; all columns stay.
+
+    ``dropped`` gets the documents with a row number of their own as ``doc_id`` and returns a
+    ``doc_id`` for each row to drop. Whether real ids are null or repeated makes no difference.
+    """
+    rows, name = numbered(docs)
+    known = rows.select(F.col(name).alias("doc_id"), *(column for column in ("text", "lang", "source") if column in docs.columns))
+    gone = dropped(known).select(F.col("doc_id").alias(name))
+    return rows.join(gone, name, "left_anti").select(*docs.columns)
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Worker], fields: str) -> DataFrame:
     """Each row of ``docs`` (its last column the text) with ``fields`` instead of the text.
 
