@@ -11,14 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.llm import exact_dedup, language_id, near_dedup, packing, source_mixing
 from postflow.llm.queries import MIXTURE, table, tokenizer_file
+from postflow.llm.texts import without_rows
 from postflow.workspace import materialize, run_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter and ambiguous ones go."""
-    found = language_id.identify_languages(docs, language_id.train(docs))
-    rejected = found.where("lang_pred = 'und' OR ambiguous").selectExpr("doc_id AS _rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+    """Documents whose language can be told; texts without a letter and ambiguous ones go.
+
+    Each row is judged by itself, whatever its id. An empty table stays empty.
+    """
+
+    def unknown(rows: DataFrame) -> DataFrame:
+        found = language_id.identify_languages(rows, language_id.train(rows))
+        return found.where("lang_pred = 'und' OR ambiguous")
+
+    return without_rows(docs, unknown)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
