@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.operators.filters import valid_posts
@@ -95,3 +95,37 @@ def author_sessions(posts: DataFrame, silence: str = "30 minutes") -> DataFrame:
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(F.col("is_repost"), 1)).alias("reposts"),
     ).drop("session_window")
+
+
+# Precision of the stored author sketches: 2^14 registers, about 0.8 % standard error.
+SKETCH_BITS = 14
+HOUR, DAY, WEEK = 1, 24, 168
+
+
+def hourly_authors(posts: DataFrame) -> DataFrame:
+    """Per hour since the epoch, a sketch of the authors of valid posts, and the posts' number.
+
+    A sketch has at most 16 KB, however many authors it stands for.
+    """
+    rows = valid_posts(posts).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    return rows.groupBy(F.floor(F.unix_seconds("event_time") / 3600).alias("hour")).agg(
+        F.hll_sketch_agg("user_id", SKETCH_BITS).alias("authors"), F.count(F.lit(1)).alias("posts")
+    )
+
+
+def merge_hours(rows: DataFrame) -> DataFrame:
+    """Rows of ``hourly_authors`` merged to one per hour."""
+    return rows.groupBy("hour").agg(F.hll_union_agg("authors").alias("authors"), F.sum("posts").alias("posts"))
+
+
+def active_authors(hours: DataFrame) -> DataFrame:
+    """Estimated authors of the hour, day and week that end with each stored hour.
+
+    Only the hourly sketches are read. They are few and small, so one task can slide over them.
+    """
+    along = Window.orderBy("hour")
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg("authors").over(along.rangeBetween(1 - length, 0))).alias(name)
+        for name, length in (("authors_hour", HOUR), ("authors_day", DAY), ("authors_week", WEEK))
+    ]
+    return hours.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), *estimates, "posts")

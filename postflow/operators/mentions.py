@@ -114,3 +114,32 @@ def pagerank(
         raise RuntimeError(f"ranks still change by {change} after {max_iterations} steps")
     shares.unpersist()
     return ranks.select("user_id", "rank")
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """Per account with a contact, how many contacts it has and how many pairs of them are in contact.
+
+    Accounts are in contact if either mentions the other. Each link is directed from the account
+    with fewer contacts to the one with more, so even a hub has few links of its own: with m links no
+    account has over sqrt(2m). Pairs of links that leave one account are closed by a third.
+    Returns ``user_id``, ``links``, ``triangles`` and ``closeness``, the share of closed pairs.
+    """
+    src, dst = F.col("src_user_id"), F.col("dst_user_id")
+    links = checkpointed(edges.where(src != dst).select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).distinct())
+    degrees = checkpointed(
+        links.select(F.explode(F.array("a", "b")).alias("user_id")).groupBy("user_id").agg(F.count(F.lit(1)).alias("links"))
+    )
+    end = {name: degrees.select(F.col("user_id").alias(name), F.struct("links", "user_id").alias(f"{name}_rank")) for name in "ab"}
+    ranked = links.join(end["a"], "a").join(end["b"], "b")
+    low, high = F.least("a_rank", "b_rank"), F.greatest("a_rank", "b_rank")
+    directed = checkpointed(ranked.select(low["user_id"].alias("low"), high.alias("high")))
+    first, second = directed.toDF("low", "near"), directed.toDF("low", "far")
+    closing = directed.select(F.col("low").alias("closed_from"), F.col("high")["user_id"].alias("closed_to"))
+    pairs = first.join(second, "low").where("near < far").select("low", F.col("near.user_id").alias("near"), F.col("far.user_id").alias("far"))
+    found = pairs.join(closing, (F.col("near") == F.col("closed_from")) & (F.col("far") == F.col("closed_to")))
+    corners = found.select(F.explode(F.array("low", "near", "far")).alias("user_id")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("triangles")
+    )
+    counted = degrees.join(corners, "user_id", "left").withColumn("triangles", F.coalesce("triangles", F.lit(0)))
+    possible = F.col("links") * (F.col("links") - 1) / 2
+    return counted.withColumn("closeness", F.when(F.col("links") > 1, F.col("triangles") / possible))

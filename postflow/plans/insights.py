@@ -19,15 +19,17 @@ from postflow.operators import hashtags as H
 from postflow.operators import language as LANG
 from postflow.operators import mentions as M
 from postflow.operators import quality as Q
+from postflow.operators import repairs as RP
 from postflow.operators import reports as R
 from postflow.operators import responses as RT
 from postflow.operators import threads as TH
 from postflow.operators import upsert as U
 from postflow.operators.dedupe import earliest_per_key
-from postflow.operators.posts import POST_COLUMNS, decode_value
+from postflow.operators.posts import POST_COLUMNS, decode_value, flatten_messages, flatten_statuses
 from postflow.plans.reports import union_tagged
 from postflow.plans.streams import topic_posts_stream
-from postflow.plans.tables import POSTS_TOPIC, REPORT_UPDATES, archived_posts, posts, table_path
+from postflow.plans.tables import ARCHIVE, LANDING_FILES, POSTS_TOPIC, REPORT_UPDATES, archived_posts, posts, table_path
+from postflow.sources.archive import read_archive
 from postflow.sources.topic import read_landed_topic_stream
 from postflow.streaming import sinks
 from postflow.streaming.runner import run_available
@@ -89,6 +91,39 @@ def deduped_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.activity(_deduped(spark, data_dir, cols), "repost_count", 0)
 
 
+# Every post source, in the order in which a tie in arrival is decided.
+ORIGINS = ("topic", "files", "archive")
+# What tells the rows of one source apart, in order.
+PLACE = ("first", "path", "then")
+
+
+def merge_post_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic, landed files and archive as one post table: each post id once, as it first arrived.
+
+    The merged table is written to the run's folder and returned as stored.
+    """
+    none = F.lit(None).cast("string")
+
+    def placed(rows: DataFrame, origin: str, arrived: str, first: str | None, path: str | None, then: str | None) -> DataFrame:
+        place = [F.col(name) if name else other for name, other in ((first, F.lit(0)), (path, none), (then, F.lit(0)))]
+        return rows.select(
+            F.lit(origin).alias("origin"), F.col(arrived).alias("arrived_at"), *POST_COLUMNS,
+            F.lit(ORIGINS.index(origin)).alias("source_order"),
+            *(column.cast("string" if name == "path" else "long").alias(name) for name, column in zip(PLACE, place, strict=True)),
+        )
+
+    lines = spark.read.parquet(table_path(data_dir, LANDING_FILES))
+    files = flatten_messages(lines, POST_COLUMNS, ("file_path", "line_no", "file_mtime"), text_column="value")
+    archive = flatten_statuses(read_archive(spark, table_path(data_dir, ARCHIVE)), columns=POST_COLUMNS, keep=("archive_seq", "landed_at"))
+    rows = (
+        placed(posts(spark, data_dir, keep=(*KEY, "timestamp")), "topic", "timestamp", "partition", None, "offset")
+        .union(placed(files, "files", "file_mtime", None, "file_path", "line_no"))
+        .union(placed(archive, "archive", "landed_at", "archive_seq", None, None))
+    )
+    merged = earliest_per_key(rows, "post_id", ("arrived_at", "source_order", *PLACE)).drop("source_order", *PLACE)
+    return materialize(merged, run_folder(spark, "merged-posts"))
+
+
 # Authors ---------------------------------------------------------------------------------
 
 
@@ -125,6 +160,19 @@ def latest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.profile_view(read_table(spark, f"{run}/users", A.merge_profiles))
 
 
+def active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different authors were active in the hour, day and week up to each hour.
+
+    The posts topic is streamed into a table of hourly author sketches. Each micro-batch adds the
+    hours it has, and any period is then answered from the sketches, without reading a post again.
+    """
+    run = run_folder(spark, "active-authors")
+    stream = topic_posts_stream(spark, table_path(data_dir, POSTS_TOPIC), ("text", "created_at_ms", "user_id", "event_time"))
+    writer = merge_stream(stream, f"{run}/hours", f"{run}/checkpoint", A.merge_hours, A.hourly_authors)
+    run_available(spark, writer, "active-authors")
+    return A.active_authors(read_table(spark, f"{run}/hours", A.merge_hours))
+
+
 # Windows: shares, ratios, quantiles ------------------------------------------------------
 
 
@@ -182,6 +230,11 @@ def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.pagerank(mention_edges(spark, data_dir))
 
 
+def mention_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, its contacts in the mention graph and how many pairs of them are in contact."""
+    return M.triangles(mention_edges(spark, data_dir))
+
+
 def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author, runs of posts with at most 30 minutes of silence between two of them."""
     return A.author_sessions(posts(spark, data_dir, ("user_id", "text", "created_at_ms", "event_time", "is_repost"), ()))
@@ -284,6 +337,19 @@ def report_suite_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch_suite(spark, posts(spark, data_dir, SUITE_COLUMNS, ()), "batch-suite")
 
 
+def repair_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the published report table that is missing, wrong or left over, with its correction.
+
+    The corrections are also written as Kafka records, to ``records`` in the run's folder.
+    """
+    run = run_folder(spark, "report-repair")
+    found = materialize(
+        RP.report_differences(upsert_report_updates(spark, data_dir), report_suite_batch(spark, data_dir)), f"{run}/differences"
+    )
+    RP.correction_records(found).write.parquet(f"{run}/records")
+    return found
+
+
 # DuckDB statement of ``archive_backfill``, for checking it.
 ARCHIVE_BACKFILL_SQL = (Path(__file__).parent / "archive_backfill.sql").read_text()
 

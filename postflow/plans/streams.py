@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postflow.operators import reports as R
+from postflow.operators.dedupe import earliest_per_key
+from postflow.operators.filters import valid_posts
 from postflow.operators.posts import POST_COLUMNS, flatten_messages
 from postflow.operators.upsert import REPORT_VALUE
 from postflow.plans.reports import union_tagged
@@ -37,6 +39,10 @@ REPORT_COLUMNS = (
 )
 
 
+# A copy that lands within so many hours of the first one is recognised.
+REMEMBERED_HOURS = 25
+LIVE_COLUMNS = ("file_path", "line_no", *POST_COLUMNS, "landed_at")
+
 # How many micro-batches a query remembers the progress of.
 PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
@@ -313,6 +319,50 @@ def file_stream_posts(spark: SparkSession, landing: str, files_per_batch: int |
     return spark.read.schema(schema).parquet(f"{run}/output")
 
 
+def _landed_before(spark: SparkSession, table: str, first_hour: int, last_hour: int) -> list[str]:
+    """The folders of ``table`` for the hours of landing from ``first_hour`` to ``last_hour``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = [f"{table}/landed_hour={hour}" for hour in range(first_hour, last_hour + 1)]
+    files = hadoop_path(table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [folder for folder in folders if files.exists(hadoop_path(folder))]
+
+
+def live_post_table(spark: SparkSession, landing: str, run: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """A post table fed from a landing folder in which every post stands once, as it first landed.
+
+    Each micro-batch takes the first landed copy of each of its posts and leaves out those that the
+    table has from the last ``REMEMBERED_HOURS``. The table is laid out by the hour of landing, so
+    what a batch looks up stays as small as a day's ids, however long the stream has run. A batch
+    that is replayed after a restart overwrites its own rows. Runs on one ``run`` folder continue
+    each other.
+    """
+    run = run or run_folder(spark, "live-posts")
+    table, order = f"{run}/posts", ("landed_at", "file_path", "line_no")
+    lines = read_landing_stream(spark, landing, files_per_batch, ranges=True)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        posts = flatten_messages(number_lines(batch), POST_COLUMNS, order, text_column="value")
+        first = earliest_per_key(valid_posts(posts), "post_id", order).withColumn(
+            "landed_hour", F.floor(F.unix_seconds("landed_at") / 3600).cast("int")
+        ).withColumn("batch_id", F.lit(batch_id)).persist()
+        hours = first.agg(F.min("landed_hour"), F.max("landed_hour")).first()
+        if hours[0] is not None:
+            before = _landed_before(spark, table, hours[0] - REMEMBERED_HOURS, hours[1])
+            if before:
+                known = spark.read.option("basePath", table).parquet(*before).where(F.col("batch_id") < batch_id)
+                new = first.join(known.select("post_id"), "post_id", "left_anti")
+            else:
+                new = first
+            new.select(*LIVE_COLUMNS, "landed_hour", "batch_id").write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("landed_hour", "batch_id").parquet(table)
+        first.unpersist()
+
+    run_available(spark, lines.writeStream.foreachBatch(add_batch).option("checkpointLocation", f"{run}/checkpoint"), "live-posts")
+    return spark.read.parquet(table).select(*LIVE_COLUMNS)
+
+
 def landing_activity(
     spark: SparkSession, landing: str, run: str, flush: bool = True,
     activity: Callable[[DataFrame], DataFrame] = R.activity,
