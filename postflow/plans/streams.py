@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postflow.operators import live as L
 from postflow.operators import reports as R
 from postflow.operators.dedupe import earliest_per_key
 from postflow.operators.filters import valid_posts
@@ -108,6 +109,26 @@ def stream_hashtag_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_report(spark, topic_posts_stream(spark, _topic(data_dir)), "hashtag", "hashtag-append")
 
 
+def _append_rows(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Run a stream of rows in append mode to a Parquet folder, with state on disk; return the rows."""
+    run = run_folder(spark, job)
+    run_available(spark, _parquet_append(rows, f"{run}/output", f"{run}/checkpoint"), job, state=state_settings(large=True))
+    return spark.read.schema(rows.schema).parquet(f"{run}/output")
+
+
+def live_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that other accounts answer within 30 minutes, and those that stay unanswered."""
+    columns = ("post_id", "user_id", "text", "created_at_ms", "event_time", "reply_to_post_id")
+    posts = (topic_posts_stream(spark, _topic(data_dir), columns) for _ in range(2))
+    return _append_rows(spark, L.answers(*posts), "live-answers")
+
+
+def quiet_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active accounts that stop posting for an hour, once per silence."""
+    posts = topic_posts_stream(spark, _topic(data_dir), ("post_id", "user_id", "text", "created_at_ms", "event_time"))
+    return _append_rows(spark, L.quiet_accounts(posts), "quiet-accounts")
+
+
 def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     return spark.read.schema(with_batch).parquet(path)
