@@ -21,7 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 WINDOW = 1024
@@ -32,6 +32,7 @@ LONG_BLANKS = re.compile(r"\s{20000,}")
 RESULT = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 BATCH_PIECES = 4096
 
+
 @dataclass
 class Piece:
     """Consecutive token ids of one document, in one window."""
@@ -149,6 +150,19 @@ def encoder(tokenizer_path: str) -> Encoder:
     return _encoders[tokenizer_path]
 
 
+def with_token_counts(docs: DataFrame, tokenizer_path: str, name: str) -> DataFrame:
+    """``docs`` with the number of tokens of each ``text`` as column ``name``; null texts have none."""
+    schema = StructType([*docs.schema.fields, StructField(name, LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer_path).ids
+        for batch in batches:
+            counts = [len(encode(text.as_py() or "")) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], names=[*batch.schema.names, name])
+
+    return docs.mapInArrow(run, schema)
+
+
 def pack(documents: Iterator[tuple[object, np.ndarray]], window: int = WINDOW) -> Iterator[list[Piece]]:
     """Windows, as lists of pieces, that hold every id of ``documents`` (doc_id, ids) once."""
     levels = SumOfSquares(window)

@@ -20,9 +20,8 @@ from postflow.llm.texts import Worker, map_texts
 
 WIDTH, BLOCK = 7, 128
 VECTOR, FILTERS, HIDDEN = 4, 32, 16
-# Training takes about this many labelled texts of each class, and so many characters of each.
+# Training takes about this many labelled texts of each class, whole.
 TEXTS_PER_CLASS = 1500
-TRAINING_CHARS = 6000
 EPOCHS, BATCH, RATE = 10, 16, 0.004
 # Blocks whose filter responses are computed at once.
 STRETCH = 64
@@ -127,9 +126,8 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS, seed: int =
 def train(docs: DataFrame, labels: DataFrame) -> Network:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1).
 
-    A bounded sample is enough for so few parameters: about ``TEXTS_PER_CLASS`` texts of each
-    class, of each a stretch of ``TRAINING_CHARS`` characters at a random place. Without rows of
-    both classes the network only knows how frequent the one class is.
+    A bounded sample of rows is enough for so few parameters: about ``TEXTS_PER_CLASS`` whole texts
+    of each class. Without rows of both classes the network only knows how frequent the one class is.
     """
     labels = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "label")
     counts = {row["label"]: row["count"] for row in labels.groupBy("label").count().collect()}
@@ -138,11 +136,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Network:
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     share = F.when(F.col("label") == 1, TEXTS_PER_CLASS / max(ones, 1)).otherwise(TEXTS_PER_CLASS / max(zeros, 1))
     sample = labels.where(chance < share).limit(3 * TEXTS_PER_CLASS)
-    room = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0))
-    start = F.pmod(F.xxhash64(F.lit("start"), "doc_id"), room + 1).cast("int") + 1
-    rows = docs.where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").select(
-        "doc_id", "label", F.substring(F.col("text"), start, F.lit(TRAINING_CHARS)).alias("text")
-    ).toPandas().sort_values("doc_id")
+    rows = docs.where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
+    rows = rows.toPandas().sort_values("doc_id")
     known = rows["label"].to_numpy(np.float32)
     if not 0 < known.sum() < len(known):
         silent = {name: np.zeros_like(value) for name, value in _initial(np.random.default_rng(0)).items()}
@@ -157,7 +152,8 @@ def score_quality(docs: DataFrame, net: Network) -> DataFrame:
     """The probability that each document, read whole, is of good quality.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id`` and ``score`` for
-    every input row. A null text is scored as the empty text.
+    every input row. A null text is scored as the empty text; repeated rows have equal scores, and an
+    empty table gives an empty result.
     """
 
     def make() -> Worker:

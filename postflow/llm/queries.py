@@ -7,6 +7,7 @@ Folds by the CRC-32 of the document id keep some rows out of training, to measur
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ TOKEN_LIMIT = 2048
 GOOD_QUALITY = 0.7
 
 # The production mixture: curated sources first, the open crawl last, English at three times the
-# weight of any other language, and 60 % of all words to be taken, each document once.
+# weight of any other language, and 60 % of all tokens to be taken, each document once.
 MIXTURE = source_mixing.Mixture(
     domains={"src0": "crawl"}
     | {f"src{n}": "reference" for n in range(1, 7)}
@@ -29,6 +30,9 @@ MIXTURE = source_mixing.Mixture(
     seed=17,
 )
 
+# The same for a longer run, in which a small source may be read up to four times to reach its target.
+REPEATING = replace(MIXTURE, max_epochs=4)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -70,8 +74,10 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the production mixture takes each document."""
-    return source_mixing.mix_sources(table(spark, data_dir, "documents"), MIXTURE)
+    """How often a long training run takes each document, by its tokens."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    counted = packing.with_token_counts(docs, tokenizer_file("byte_bpe_50k.json"), "n_tokens")
+    return source_mixing.mix_sources(counted, REPEATING, F.col("n_tokens"))
 
 
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:

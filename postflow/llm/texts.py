@@ -42,14 +42,20 @@ def remainder(doc_id: str, parts: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``docs`` has a column of that name."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs``, stored with a number for each row, and the name of that column.
 
     Ids may be null or repeated; these numbers are neither. The name is one that ``docs`` lacks.
     """
-    name, taken = "row_number", {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
+    name = free_name(docs, "row_number")
     rows = docs.withColumn(name, F.monotonically_increasing_id())
     return materialize(rows, run_folder(docs.sparkSession, "numbered")), name
 

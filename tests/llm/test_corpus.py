@@ -291,6 +291,44 @@ def plain_spans(text):
     return sorted(found, key=lambda s: (s[0], personal_data.KINDS.index(s[2])))
 
 
+def test_budgets_fill_like_water(spark):
+    """Leaf budgets of random trees against a search for each node's common rate."""
+    rng = np.random.default_rng(12)
+    weights = {level: {f"{level[0]}{n}": float(rng.integers(0, 4)) for n in range(3)} for level in source_mixing.LEVELS}
+    leaves = [(f"d{a}", f"l{b}", f"s{c}", int(rng.integers(0, 500))) for a in range(3) for b in range(3) for c in range(4) if rng.random() < 0.8]
+    mixture = source_mixing.Mixture(weights=weights, budget_share=0.7, max_epochs=2)
+
+    def shared(rows, budget, depth):
+        if depth == 3:
+            return {rows[0][:3]: budget}
+        children = {}
+        for row in rows:
+            children.setdefault(row[depth], []).append(row)
+        holds = {name: 2 * sum(row[3] for row in some) for name, some in children.items()}
+        weight = {name: weights[source_mixing.LEVELS[depth]].get(name, 1.0) for name in children}
+        low, high = 0.0, 1e7
+        for _ in range(100):
+            rate = (low + high) / 2
+            low, high = (rate, high) if sum(min(holds[n], weight[n] * rate) for n in children) < budget else (low, rate)
+        return {leaf: part for n, some in children.items() for leaf, part in shared(some, min(holds[n], weight[n] * high), depth + 1).items()}
+
+    table = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
+    found = {(row.domain, row.lang, row.source): row.budget for row in source_mixing.leaf_budgets(table, mixture).collect()}
+    expected = shared(leaves, 0.7 * sum(row[3] for row in leaves), 0)
+    assert found.keys() == expected.keys()
+    for leaf, budget in expected.items():
+        assert found[leaf] == pytest.approx(budget, abs=0.01), leaf
+
+
+def test_token_counts_for_mixing(docs):
+    path = tokenizer_path("byte_bpe_50k.json")
+    counted = packing.with_token_counts(docs, path, "n_tokens")
+    library = Tokenizer.from_file(path)
+    assert {row.doc_id: row.n_tokens for row in counted.collect()} == {
+        i: len(library.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(TEXTS)
+    }
+
+
 def test_personal_data(spark):
     """Numbers and addresses here are made up for the test."""
     rng = random.Random(4)
