@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postflow.functions.text import hashtag_tokens
+from postflow.operators.filters import valid_posts
 from postflow.operators.reports import hashtag_occurrences
 from postflow.operators.windows import FIVE_BY_ONE, SlidingWindow, windowed
+from postflow.workspace import checkpointed
 
 
 def top_tokens(counts: DataFrame, k: int = 10, buckets: int = 64, by: str = "tag_count") -> DataFrame:
@@ -58,6 +61,30 @@ def surging_tokens(posts: DataFrame, k: int = 10) -> DataFrame:
     return top_tokens(counted.withColumn("rise", rise).where("rise > 0"), k, by="rise")
 
 
+def related_tokens(posts: DataFrame, k: int = 10, least_authors: int = 5) -> DataFrame:
+    """For each hashtag token, the ``k`` others whose authors overlap most with its own.
+
+    ``similarity`` is the share of the authors of either token that used both. Tokens of fewer than
+    ``least_authors`` authors are left out before authors are matched, which drops most tokens.
+    """
+    used = valid_posts(posts).where(F.col("user_id").isNotNull()).select("user_id", F.explode(hashtag_tokens("text")).alias("hashtag")).distinct()
+    used = checkpointed(used)
+    sizes = checkpointed(used.groupBy("hashtag").agg(F.count(F.lit(1)).alias("authors")).where(F.col("authors") >= least_authors))
+    kept = used.join(sizes, "hashtag")
+    one = kept.select("user_id", "hashtag", "authors")
+    other = kept.select("user_id", F.col("hashtag").alias("related_hashtag"), F.col("authors").alias("related_authors"))
+    # Each pair is counted once and then seen from both sides.
+    shared = one.join(other, "user_id").where("hashtag < related_hashtag").groupBy(
+        "hashtag", "related_hashtag", "authors", "related_authors"
+    ).agg(F.count(F.lit(1)).alias("shared_authors"))
+    similarity = F.col("shared_authors") / (F.col("authors") + F.col("related_authors") - F.col("shared_authors"))
+    pairs = checkpointed(shared.select("hashtag", "related_hashtag", "shared_authors", similarity.alias("similarity")))
+    both = pairs.union(pairs.select("related_hashtag", "hashtag", "shared_authors", "similarity"))
+    order = Window.partitionBy("hashtag").orderBy(F.desc("similarity"), "related_hashtag")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("hashtag", "rank", "related_hashtag", "shared_authors", "similarity")
+
+
 def approx_top_tokens(
     posts: DataFrame, k: int = 10, tracked: int = 10_000, window: SlidingWindow = FIVE_BY_ONE
 ) -> DataFrame:

@@ -38,6 +38,7 @@ MEMBERS: dict[str, tuple[tuple[str, ...], T.DataType]] = {
     # Members outside the standard post table, for the jobs that need them.
     "screen_name": (("User", "ScreenName"), T.StringType()),
     "reply_to_post_id": (("InReplyToStatusId",), T.LongType()),
+    "place_name": (("Place", "Name"), T.StringType()),
     "place_country": (("Place", "Country"), T.StringType()),
 }
 

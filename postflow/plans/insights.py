@@ -18,11 +18,13 @@ from postflow.operators import filters
 from postflow.operators import hashtags as H
 from postflow.operators import language as LANG
 from postflow.operators import mentions as M
+from postflow.operators import places as PL
 from postflow.operators import quality as Q
 from postflow.operators import repairs as RP
 from postflow.operators import reports as R
 from postflow.operators import responses as RT
 from postflow.operators import threads as TH
+from postflow.operators import topics as TP
 from postflow.operators import upsert as U
 from postflow.operators.dedupe import earliest_per_key
 from postflow.operators.posts import POST_COLUMNS, decode_value, flatten_messages, flatten_statuses
@@ -210,6 +212,26 @@ def hashtag_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.surging_tokens(posts(spark, data_dir, ("text", "created_at_ms", "event_time"), ()))
 
 
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hashtag, the ten others whose authors overlap most with its own."""
+    return H.related_tokens(posts(spark, data_dir, ("text", "created_at_ms", "user_id"), ()))
+
+
+# Places and topics -----------------------------------------------------------------------
+
+
+def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known place that each free-text profile location names, if any."""
+    run = run_folder(spark, "locations")
+    rows = materialize(posts(spark, data_dir, ("post_id", "created_at_ms", "event_time", "location", "place_name"), ()), run)
+    return PL.resolve_locations(filters.located_posts(rows), rows.select(F.col("place_name").alias("name")))
+
+
+def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics that posts talk about, named by their typical words."""
+    return TP.post_topics(materialize(_deduped(spark, data_dir, ("post_id", "text", "created_at_ms")), run_folder(spark, "topics")))
+
+
 # Mentions --------------------------------------------------------------------------------
 
 MENTION_COLUMNS = ("user_id", "text", "created_at_ms", "event_time", "mentioned_user_ids")
