@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.texts import WORD, numbered, text_or_empty
+from postflow.llm.packing import with_token_counts
+from postflow.llm.texts import WORD, keyed, text_or_empty
 from postflow.workspace import checkpointed
 
 LEVELS = ("domain", "lang", "source")
@@ -134,15 +135,20 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None,
     )
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+def mixed_documents(docs: DataFrame, mixture: Mixture, tokenizer_path: str | None = None) -> DataFrame:
     """``docs`` with each row as often as the mixture takes it; all columns stay.
 
-    Rows are told apart by their place, so null and repeated ids are no trouble; see ``mix_sources``
-    for null languages, sources and texts. An empty table stays empty.
+    Budgets count the tokens of a tokenizer's JSON file, or words without one. Rows are told apart by
+    their place, so null and repeated ids are no trouble; see ``mix_sources`` for null languages,
+    sources and texts. An empty table stays empty.
     """
-    rows, number = numbered(docs)
-    copies = mix_sources(rows, mixture, tokens, keep=(number,)).where("copies > 0").select(
-        number, F.sequence(F.lit(1), F.col("copies").cast("int")).alias(f"{number}_copies")
+    rows, key = keyed(docs)
+    slim = rows.select(key, "doc_id", "lang", "source", "text")
+    if tokenizer_path:
+        slim = with_token_counts(slim, tokenizer_path, "tokens")
+    tokens = F.col("tokens") if tokenizer_path else None
+    copies = mix_sources(slim, mixture, tokens, keep=(key,)).where("copies > 0").select(
+        key, F.sequence(F.lit(1), F.col("copies").cast("int")).alias("times")
     )
     columns = [rows[name] for name in docs.columns]
-    return rows.join(copies, number).select(*columns, F.explode(copies[f"{number}_copies"]).alias(number)).drop(number)
+    return rows.join(copies, key).select(*columns, F.explode(copies["times"]).alias(key)).drop(key)

@@ -50,23 +50,26 @@ def free_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs``, stored with a number for each row, and the name of that column.
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for each row, and the name of that column, which ``docs`` lacks.
 
-    Ids may be null or repeated; these numbers are neither. The name is one that ``docs`` lacks.
+    Ids may be null or repeated; these keys are neither. Rows of a stored Parquet table have their
+    file and place as key, whoever reads them. Other documents are stored first.
     """
-    name = free_name(docs, "row_number")
-    rows = docs.withColumn(name, F.monotonically_increasing_id())
-    return materialize(rows, run_folder(docs.sparkSession, "numbered")), name
+    name = free_name(docs, "row_key")
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation" or not docs.inputFiles():
+        docs = materialize(docs, run_folder(docs.sparkSession, "documents"))
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    return docs.select("*", place.alias(name)), name
 
 
 def without_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``dropped`` returns; all columns stay.
 
-    ``dropped`` gets the documents with a row number of their own as ``doc_id`` and returns a
+    ``dropped`` gets the documents with a key of their own as ``doc_id`` and returns a
     ``doc_id`` for each row to drop. Whether real ids are null or repeated makes no difference.
     """
-    rows, name = numbered(docs)
+    rows, name = keyed(docs)
     known = rows.select(F.col(name).alias("doc_id"), *(column for column in ("text", "lang", "source") if column in docs.columns))
     gone = dropped(known).select(F.col("doc_id").alias(name))
     return rows.join(gone, name, "left_anti").select(*docs.columns)
