@@ -8,11 +8,10 @@ so that a lost machine costs one stage's work at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postflow.llm import exact_dedup, language_id, near_dedup, packing, source_mixing
 from postflow.llm.queries import MIXTURE, table, tokenizer_file
-from postflow.llm.texts import free_name, without_rows
+from postflow.llm.texts import without_rows
 from postflow.workspace import materialize, run_folder
 
 
@@ -41,9 +40,7 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the production mixture takes, by their tokens."""
-    name = free_name(docs, "n_tokens")
-    counted = packing.with_token_counts(docs, tokenizer_file("byte_bpe_50k.json"), name)
-    return source_mixing.mixed_documents(counted, MIXTURE, F.col(name)).drop(name)
+    return source_mixing.mixed_documents(docs, MIXTURE, tokenizer_file("byte_bpe_50k.json"))
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
