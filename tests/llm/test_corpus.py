@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -267,6 +268,25 @@ def test_symbol_probabilities_sum_to_one():
     assert (10.0**logs).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_texts_split_into_words_at_once():
+    texts = [None, "", " ", "a", "\tAb  c\u00c9\x0b", "x", "yz ", "q r s I", "\n\n", "end"]
+    words, sizes = language_model.text_words(pa.array(["left out", *texts])[1:])
+    expected = [[w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))] + [b""] for t in texts]
+    assert words.to_pylist() == [word for text in expected for word in text]
+    assert sizes.tolist() == [len(text) for text in expected]
+
+
+def test_groups_and_runs_hold_everything_once():
+    words = [f"w{n}".encode() for n in range(1000)]
+    group, several = language_model.word_groups(words, np.full(1000, 0.001), 10)
+    assert sorted(group[:10]) == list(range(several, several + 10)) and set(group[10:]) == set(range(several))
+    few, none = language_model.word_groups(words[:3], np.full(3, 0.3), 10)
+    assert few.tolist() == [0, 1, 2] and none == 0
+    runs = language_model.group_runs(group, np.random.default_rng(0))
+    assert sorted(runs[runs >= 0]) == list(range(1000)) and (runs[:, 0] >= 0).all()
+    assert all(len(set(group[run[run >= 0]])) == 1 for run in runs)
+
+
 def test_rarer_words_have_contexts_of_their_own(spark):
     """Words of the same frequency and ending differ by what they follow, beyond the first few hundred."""
     rng = random.Random(1)
