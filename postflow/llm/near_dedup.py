@@ -37,6 +37,8 @@ from postflow.workspace import checkpointed
 SHINGLE_WORDS = 4
 HASH_SEED = 42
 MAX_BITS = 4
+# Fingerprints of a bucket that are compared in one piece.
+BLOCK = 4096
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, which generates the binary Golay code of length 23.
@@ -129,11 +131,10 @@ def _keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(prints[at:at + 4096][rows])], names=["key", "fingerprint"])
 
 
-def bucket_links(members: np.ndarray, block: int = 2048) -> list[tuple[int, int]]:
-    """Links that connect all fingerprints of a bucket that ``MAX_BITS`` differing bits connect.
+def close_links(members: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all fingerprints that ``MAX_BITS`` differing bits connect.
 
-    A spanning forest: at most one link per member, however many pairs are close. Members are
-    compared block by block, so memory stays bounded for a bucket of any size.
+    A spanning forest: at most one link per member, however many pairs are close.
     """
     prints = np.unique(members)
     parent = np.arange(len(prints))
@@ -146,36 +147,84 @@ def bucket_links(members: np.ndarray, block: int = 2048) -> list[tuple[int, int]
             node = parent[node]
         return node
 
-    for i in range(0, len(prints), block):
-        for j in range(i, len(prints), block):
-            near = np.bitwise_count(bits[i:i + block, None] ^ bits[None, j:j + block]) <= MAX_BITS
-            for a, b in zip(*(ends.tolist() for ends in np.nonzero(near)), strict=True):
-                a, b = root(a + i), root(b + j)
-                if a != b:
-                    parent[max(a, b)] = min(a, b)
-                    links.append((int(prints[min(a, b)]), int(prints[max(a, b)])))
+    for at in range(0, len(prints), 256):
+        near = np.bitwise_count(bits[at:at + 256, None] ^ bits[None, at:]) <= MAX_BITS
+        for a, b in zip(*(ends.tolist() for ends in np.nonzero(near)), strict=True):
+            a, b = root(a + at), root(b + at)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+                links.append((int(prints[min(a, b)]), int(prints[max(a, b)])))
     return links
 
 
 def _links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within the buckets of rows that come ordered by key."""
-    rest_keys, rest_prints = np.empty(0, np.int64), np.empty(0, np.int64)
+    """Links within the buckets of rows that come ordered by key.
 
-    def linked(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    A bucket of more than ``BLOCK`` rows is passed on in blocks instead, with its key and their numbers.
+    """
+    rest_keys, rest_prints, number = np.empty(0, np.int64), np.empty(0, np.int64), 0
+
+    def taken(keys: np.ndarray, prints: np.ndarray, ended: bool) -> pa.RecordBatch:
+        """Deals with all buckets; of a last one that may go on, it takes whole blocks only."""
+        nonlocal rest_keys, rest_prints, number
+        links: set[tuple[int, int]] = set()
+        blocks = []
+        rest_keys, rest_prints = keys[:0], prints[:0]
         edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]) if len(keys) else np.zeros(1, int)
-        found: set[tuple[int, int]] = set()
-        for bucket in np.flatnonzero(np.diff(edges) > 1):
-            found.update(bucket_links(prints[edges[bucket]:edges[bucket + 1]]))
-        ends = np.array(sorted(found), np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+        busy = np.diff(edges) > 1
+        if len(busy):
+            busy[0] |= number > 0
+            busy[-1] |= not ended
+        for bucket in np.flatnonzero(busy):
+            first, last = int(edges[bucket]), int(edges[bucket + 1])
+            going_on = last == len(keys) and not ended
+            while last - first > BLOCK or (number and first < last and not going_on):
+                blocks.append((int(keys[first]), number, prints[first:min(first + BLOCK, last)]))
+                first, number = min(first + BLOCK, last), number + 1
+            if going_on:
+                rest_keys, rest_prints = keys[first:], prints[first:]
+            else:
+                links.update(close_links(prints[first:last]))
+                number = 0
+        rows = [(a, b, None, None, None) for a, b in links] + [(None, None, *block) for block in blocks]
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names=["a", "b", "key", "block", "members"]
+        )
 
     for batch in batches:
-        keys = np.concatenate([rest_keys, batch.column(0).to_numpy()])
-        prints = np.concatenate([rest_prints, batch.column(1).to_numpy()])
-        last = np.searchsorted(keys, keys[-1]) if len(keys) else 0
-        yield linked(keys[:last], prints[:last])
-        rest_keys, rest_prints = keys[last:], prints[last:]
-    yield linked(rest_keys, rest_prints)
+        keys, prints = (batch.column(n).to_numpy() for n in range(2))
+        yield taken(np.concatenate([rest_keys, keys]), np.concatenate([rest_prints, prints]), False)
+    yield taken(rest_keys, rest_prints, True)
+
+
+def _links_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for blocks in batch.column(0):
+            members = np.concatenate([block.values.to_numpy() for block in blocks])
+            ends = np.array(close_links(members), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+
+def bucket_links(keyed: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all close fingerprints of each bucket of ``keyed`` (key, fingerprint).
+
+    Every two blocks of a large bucket are compared by a task of their own, so no task holds more
+    than two blocks of it, and its work is spread over the cluster.
+    """
+    found = checkpointed(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _links_of, "a long, b long, key long, block long, members array<long>"
+    ))
+    blocks = found.where("key IS NOT NULL").select("key", "block", "members")
+    counts = blocks.groupBy("key").agg(F.max("block").alias("last"))
+    # Each block goes to its pairs with all other blocks of the bucket; there are two at least.
+    others = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
+    paired = blocks.join(counts, "key").withColumn("other", others).where("other <> block")
+    pairs = paired.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list("members").alias("blocks")
+    )
+    return found.where("key IS NULL").select("a", "b").union(pairs.select("blocks").mapInArrow(_links_between, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -192,10 +241,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prints = checkpointed(fingerprints(docs))
     classes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     keyed = classes.select("fingerprint").mapInArrow(_keys_of, "key long, fingerprint long")
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links_of, "a long, b long")
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(bucket_links(keyed)).withColumnRenamed("node", "fingerprint")
     rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, they are joined by a shuffle of their own, in which Spark can split a large component.
+    smallest = checkpointed(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"

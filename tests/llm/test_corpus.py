@@ -151,6 +151,18 @@ def test_near_duplicates(spark):
     assert {i: row["component_id"] for i, row in found.items()} == roots
 
 
+def test_large_buckets_are_compared_in_blocks(spark):
+    """Two large buckets; each fingerprint has one partner, half a bucket away."""
+    rows = spark.range(20_003).selectExpr("id DIV 10001 AS key", "id % 10001 AS at").selectExpr(
+        "key", "shiftleft(xxhash64(key, at % 5000), 1) + at DIV 5000 AS fingerprint", "at"
+    )
+    prints = [(row["key"], row["at"], row["fingerprint"]) for row in rows.collect()]
+    first = {(key, at): value for key, at, value in prints if at < 5000}
+    expected = {(first[key, at - 5000], value) for key, at, value in prints if 5000 <= at < 10_000 and (key, at - 5000) in first}
+    found = near_dedup.bucket_links(rows.where("at < 10000").select("key", "fingerprint")).collect()
+    assert {tuple(sorted((row["a"], row["b"]))) for row in found} == expected and len(expected) == 10_000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {row["node"]: row["root"] for row in connected_components(links).collect()}
