@@ -110,6 +110,17 @@ def test_restart_matches_unbroken_run(spark):
     assert again == resumed  # restart without new input adds nothing
 
 
+def _state_partitions(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint.removeprefix('file:')}/state/0"))
+
+
+def test_open_windows_take_one_state_partition(spark):
+    _, folder = _landing(spark, SCRIPT)
+    run = run_folder(spark, "script-state")
+    ST.landing_activity(spark, folder, run)
+    assert _state_partitions(f"{run}/checkpoint") == 1
+
+
 def _suite_cuts(table):
     """Per streamed report, the newest event time among the posts that move its watermark."""
     valid = table.where("text IS NOT NULL AND created_at_ms IS NOT NULL")
