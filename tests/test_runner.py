@@ -6,7 +6,7 @@ import os
 
 from postflow.__main__ import parse_args
 from postflow.sources.topic import stream_glob
-from postflow.streaming.runner import ROCKSDB_STATE_STORE, state_settings
+from postflow.streaming.runner import CHECKPOINT_FILES, DIRECT_RENAMES, ROCKSDB_STATE_STORE, checkpoint_settings, state_settings
 
 
 def test_state_settings():
@@ -16,6 +16,15 @@ def test_state_settings():
     assert large == {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}
 
 
+def test_checkpoints_on_disks_rename_files_directly(spark, tmp_path):
+    assert checkpoint_settings(spark, str(tmp_path)) == {CHECKPOINT_FILES: DIRECT_RENAMES}
+    spark.conf.set(CHECKPOINT_FILES, "chosen.by.the.Session")
+    try:
+        assert checkpoint_settings(spark, str(tmp_path)) == {}
+    finally:
+        spark.conf.unset(CHECKPOINT_FILES)
+
+
 def test_command_line_defaults_and_options():
     args = parse_args([
         "report-suite", "--bootstrap-servers", "broker:9092", "--output", "/o", "--checkpoints", "/c",
