@@ -121,6 +121,18 @@ def test_open_windows_take_one_state_partition(spark):
     assert _state_partitions(f"{run}/checkpoint") == 1
 
 
+def test_activity_parses_only_what_it_reads(spark):
+    _, folder = _landing(spark, SCRIPT)
+    parsed = []
+
+    def activity(posts):
+        parsed.extend(posts.columns)
+        return R.activity(posts)
+
+    ST.landing_activity(spark, folder, run_folder(spark, "script-columns"), activity=activity)
+    assert sorted(parsed) == ["created_at_ms", "event_time", "post_id", "repost_count", "text", "word_count"]
+
+
 def _suite_cuts(table):
     """Per streamed report, the newest event time among the posts that move its watermark."""
     valid = table.where("text IS NOT NULL AND created_at_ms IS NOT NULL")
