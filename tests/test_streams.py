@@ -197,6 +197,13 @@ def test_command_line_sinks():
             parse_args([*posts, *incomplete])
 
 
+def test_suite_reports_take_one_state_partition_each(spark):
+    _, folder = _landing(spark, SCRIPT)
+    run = run_folder(spark, "suite-state")
+    ST.run_csv_suite(spark, ST.landing_posts_stream(spark, folder), R.STREAM_SUITE, run)
+    assert {_state_partitions(f"{run}/checkpoint/{name}") for name in R.STREAM_SUITE} == {1}
+
+
 def test_suite_resume_adds_nothing(spark, small_dir):
     posts = ST.topic_posts_stream(spark, f"{small_dir}/post_messages.parquet")
     run = run_folder(spark, "suite-resume")
