@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.postings import item_words, postings, terms_of
+from postflow.llm.postings import item_words, term_counts, terms_of
 from postflow.workspace import materialize, run_folder
 
 OWNERS = 3
@@ -101,18 +101,15 @@ def best_documents(docs: DataFrame, items: DataFrame, depth: int = 10) -> DataFr
     run = run_folder(docs.sparkSession, "ranked-search")
     spots = materialize(item_words(items), f"{run}/items")
     terms = materialize(terms_of(spots), f"{run}/terms")
-    counted = postings(docs, terms).groupBy("row", "doc_id", "n_words", "term").agg(
-        F.count(F.lit(1)).alias("times"), F.min("place").alias("place")
-    )
-    index = materialize(counted, f"{run}/postings")
-    corpus = index.where("place = 0 AND n_words > 0").agg(F.count(F.lit(1)), F.sum("n_words")).first()
+    index = materialize(term_counts(docs, terms), f"{run}/postings")
+    corpus = index.where("times = 0 AND n_words > 0").agg(F.count(F.lit(1)), F.sum("n_words")).first()
     n_docs, n_terms = corpus[0], corpus[1] or 1
     length = f"({FIXED_LENGTH} + ({RELATIVE_LENGTH} * CAST(n_words AS LONG) * {n_docs}L) DIV {n_terms}L)"
     places = index.select(
         F.shiftright("row", SLICE_BITS).alias("slice"), F.col("row").bitwiseAND((1 << SLICE_BITS) - 1).cast("int").alias("doc"),
-        "doc_id", "term", "place", F.expr(f"(1000000000L * times) DIV (1000L * times + 8 * {length})").alias("share"),
+        "doc_id", "term", "times", F.expr(f"(1000000000L * times) DIV (1000L * times + 8 * {length})").alias("share"),
     )
-    rarity = index.where("place > 0").groupBy("term").agg(
+    rarity = index.where("times > 0").groupBy("term").agg(
         F.floor(1000 * F.log((2.0 * n_docs + 2) / (2 * F.count(F.lit(1)) + 1))).alias("rarity")
     )
     wanted = spots.join(terms, "word").groupBy("item", "item_id", "term").count().join(rarity, "term").where("rarity > 0")
@@ -121,8 +118,8 @@ def best_documents(docs: DataFrame, items: DataFrame, depth: int = 10) -> DataFr
         F.shiftright("item", BUNDLE_BITS).alias("bundle"), F.pmod(F.xxhash64("term"), F.lit(OWNERS)).alias("owner"),
     ), f"{run}/weights")
     queries = wanted.groupBy("bundle", "item").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("weights"))
-    slices = places.join(wanted.select("term", "bundle").distinct(), "term").select("slice", "bundle").distinct()
-    bundles = slices.join(queries, "bundle").select(
+    named = places.where("times = 0").select("slice", "doc", "doc_id")
+    bundles = named.select("slice").distinct().crossJoin(queries).select(
         "slice", "bundle", "item", "terms", "weights",
         F.array().cast("array<int>").alias("docs"), F.array().cast("array<long>").alias("scores"),
     )
@@ -131,7 +128,7 @@ def best_documents(docs: DataFrame, items: DataFrame, depth: int = 10) -> DataFr
         bundles = bundles.groupBy("slice", "bundle").cogroup(
             owned.select("slice", "bundle", "doc", "term", "share").toDF("of_slice", "of_bundle", "doc", "term", "share").groupBy("of_slice", "of_bundle")
         ).applyInArrow(_add_owner, BUNDLES)
-    names = places.where("place = 0").join(slices, "slice").select("slice", "bundle", "doc", "doc_id").toDF("of_slice", "of_bundle", "doc", "doc_id")
+    names = named.crossJoin(wanted.select("bundle").distinct()).select("slice", "bundle", "doc", "doc_id").toDF("of_slice", "of_bundle", "doc", "doc_id")
     best = bundles.groupBy("slice", "bundle").cogroup(names.groupBy("of_slice", "of_bundle")).applyInArrow(_select_best(depth), BEST)
     ranked = best.withColumn("rank", F.row_number().over(
         Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))

@@ -13,7 +13,7 @@ from itertools import product
 import pytest
 
 from postflow.llm import conversation_repair as repair
-from postflow.llm import decontamination, ranked_search
+from postflow.llm import decontamination, postings, ranked_search
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 PASSAGE = "the quick brown fox jumps over the lazy dog near Älvsjö station at nine"
@@ -96,6 +96,15 @@ def test_ranked_search(tables):
     assert ranked_search.best_documents(docs, items.where("item_id = 3")).count() == 0
 
 
+def test_terms_are_counted_where_their_document_is_read(spark):
+    docs = spark.createDataFrame([(1, "Tea, TEA é2É\ttea\x00ÉA"), (None, None), (1, "cup")], "doc_id long, text string")
+    terms = spark.sql("SELECT * FROM VALUES ('', 0L), ('tea', 1L), ('é2É', 2L), ('Éa', 3L), ('pot', 4L) AS terms(word, term)")
+    counted = postings.term_counts(docs, terms)
+    found = sorted(tuple(row) for row in counted.drop("row").fillna(-1).collect())
+    assert found == [(-1, 0, 0, 0), (1, 1, 0, 0), (1, 5, 0, 0), (1, 5, 1, 3), (1, 5, 2, 1), (1, 5, 3, 1)]
+    assert "hashpartitioning" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def brute_force(turns):
     """The cheapest repair by trying every sequence of edits, with at most a few insertions."""
     best = None
