@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterable
 from itertools import accumulate
 
 import numpy as np
@@ -25,8 +26,12 @@ from postflow.llm.texts import Worker, map_texts
 WORD_END = "</w>"
 # A worker keeps the tables of this many different words before it starts afresh.
 KEPT_WORDS = 400_000
-# Words with the same first characters share the tables of these.
-STEM = 6
+# Words with the same first characters share the tables of these, so many if they can.
+STEMS = (10, 8, 6)
+KEPT_STEMS = 80_000
+# A token longer than this is looked for only where its last characters stand.
+ENDING = 3
+SHORT_SIZES = tuple(range(ENDING, 0, -1))
 # Unicode white space. Python's own notion also has four separators that tokenizers keep as text.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Pieces that are one only when whole: cut after two characters, they are two pieces.
@@ -35,6 +40,36 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WORDS = re.compile(rf"[^{SPACES}]+")
 
 
+def _sizes_by_ending(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    """By their last characters, the different lengths of ``tokens``, longest first.
+
+    Lengths up to ``ENDING`` are part of every entry.
+    """
+    sizes: dict[str, set[int]] = {}
+    for token in tokens:
+        if len(token) > ENDING:
+            sizes.setdefault(token[-ENDING:], set(SHORT_SIZES)).add(len(token))
+    return {ending: tuple(sorted(found, reverse=True)) for ending, found in sizes.items()}
+
+
+class Recent:
+    """A table of what was used last: at least ``size`` entries once so many came, at most twice as many."""
+
+    def __init__(self, size: int):
+        self.size, self.new, self.old = size, {}, {}
+
+    def get(self, key: str):
+        value = self.new.get(key)
+        if value is None and (value := self.old.get(key)) is not None:
+            self.put(key, value)
+        return value
+
+    def put(self, key: str, value) -> None:
+        if len(self.new) >= self.size:
+            self.old, self.new = self.new, {}
+        self.new[key] = value
+
+
 class WordTables(dict):
     """By word, the change of the token count with each character, as signed bytes."""
 
@@ -45,15 +80,20 @@ class WordTables(dict):
         model = spec["model"]
         merges = [tuple(pair) if isinstance(pair, list) else tuple(pair.split(" ")) for pair in model["merges"]]
         self.vocabulary = model["vocab"]
-        self.longest = max(map(len, self.vocabulary))
+        self.open_sizes = _sizes_by_ending(token for token in self.vocabulary if not token.endswith(WORD_END))
+        self.closed_sizes = _sizes_by_ending(token.removesuffix(WORD_END) for token in self.vocabulary if token.endswith(WORD_END))
         self.open_model = models.BPE(self.vocabulary, merges)
         self.closed_model = models.BPE(self.vocabulary, merges, end_of_word_suffix=WORD_END)
-        self.bytes_as_text = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # The character that stands for each byte in the vocabulary, by the first text with that byte.
+        as_text = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bytes_as_text = {}
+        for char in map(chr, (*range(0x800), *range(0x800, 0xD800, 0x40), *range(0xE000, 0x110000, 0x1000))):
+            self.bytes_as_text.update(zip(char.encode(), as_text.pre_tokenize_str(char)[0][0], strict=True))
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = [token["content"] for token in spec["added_tokens"]]
         self.follows: dict[tuple[str, str], bool] = {}
-        self.piece_counts: dict[str, list[int]] = {}
-        self.stems: dict[str, tuple[list[str], list[int], list[int]]] = {}
+        self.piece_tables = Recent(KEPT_WORDS // 2)
+        self.stems = Recent(KEPT_STEMS)
 
     def _follows(self, before: str, token: str) -> bool:
         """Whether the encoding of ``before`` and ``token`` joined is these two tokens."""
@@ -68,65 +108,65 @@ class WordTables(dict):
             self.follows[before, token] = known
         return known
 
-    def _piece_counts(self, piece: str) -> list[int]:
-        """Token counts of a piece cut after each of its characters."""
-        known = self.piece_counts.get(piece)
+    def _piece_table(self, piece: str) -> bytes:
+        """The change of a piece's token count with each of its characters."""
+        known = self.piece_tables.get(piece)
         if known is not None:
             return known
         text, ends = piece, range(1, len(piece) + 1)
         if not (piece.isascii() and piece.isprintable()):
-            text = self.bytes_as_text.pre_tokenize_str(piece)[0][0]
+            text = piece.encode().decode("latin-1").translate(self.bytes_as_text)
             ends = list(accumulate(len(char.encode()) for char in piece))
         vocabulary, follows, known_follows = self.vocabulary, self._follows, self.follows.get
-        last, counts, closed = map(list, self.stems.get(text[:STEM], ([""], [0], [])))
+        open_sizes, closed_sizes = self.open_sizes.get, self.closed_sizes.get
+        for size in STEMS:
+            if stem := self.stems.get(text[:size]):
+                last, counts, closed = map(list, stem)
+                break
+        else:
+            last, counts, closed = [""], [0], []
         char_ends = set(ends)
-        start = 0
         for end in range(len(last), len(text) + 1):
-            # Only one start is right, most often the one that was right before.
-            starts = (start, *range(max(0, end - self.longest), end))
-            for start in starts:
-                token = text[start:end]
-                if token in vocabulary:
+            # Only one token is right, both for a text that goes on and for one that ends here.
+            ending = text[max(0, end - ENDING):end]
+            for size in open_sizes(ending, SHORT_SIZES):
+                start = end - size
+                if start >= 0 and (token := text[start:end]) in vocabulary:
                     fits = known_follows((last[start], token))
                     if fits or fits is None and follows(last[start], token):
                         last.append(token)
                         counts.append(counts[start] + 1)
                         break
             if end in char_ends:
-                for first in (start, *starts):
-                    token = text[first:end] + WORD_END
-                    if token in vocabulary:
-                        fits = known_follows((last[first], token))
-                        if fits or fits is None and follows(last[first], token):
-                            closed.append(counts[first] + 1)
+                for size in closed_sizes(ending, SHORT_SIZES):
+                    start = end - size
+                    if start >= 0 and (token := text[start:end] + WORD_END) in vocabulary:
+                        fits = known_follows((last[start], token))
+                        if fits or fits is None and follows(last[start], token):
+                            closed.append(counts[start] + 1)
                             break
-            if end == STEM:
-                self.stems[text[:STEM]] = last.copy(), counts.copy(), closed.copy()
-        if len(self.piece_counts) > KEPT_WORDS:
-            self.piece_counts.clear()
-            self.stems.clear()
-        self.piece_counts[piece] = closed
-        return closed
-
-    def _word_counts(self, word: str) -> list[int]:
-        counts, before = [], 0
-        for piece in [word] if word.isalpha() else self.pieces.findall(word):
-            own = self._piece_counts(piece)
-            if piece in CONTRACTIONS:
-                own = [1, 2, own[2]]
-            counts += [before + count for count in own] if before else own
-            before = counts[-1]
-        return counts
+            if end in STEMS:
+                self.stems.put(text[:end], (tuple(last), tuple(counts), tuple(closed)))
+        if piece in CONTRACTIONS:
+            closed = [1, 2, closed[2]]
+        table = bytes([count - before & 255 for before, count in zip([0, *closed], closed, strict=False)])
+        self.piece_tables.put(piece, table)
+        return table
+
+    def _word_table(self, word: str) -> bytes:
+        if word.isalpha():
+            return self._piece_table(word)
+        return b"".join(map(self._piece_table, self.pieces.findall(word)))
 
     def __missing__(self, word: str) -> bytes:
-        lower = word.replace("Σ", "σ").lower()
+        lower = word.lower() if word.isascii() else word.replace("Σ", "σ").lower()
         if len(lower) == len(word) and unicodedata.is_normalized("NFC", word):
-            counts = self._word_counts(lower)
+            table = self._word_table(lower)
         else:
             # Characters merge or grow when the word is normalised: each prefix on its own.
             prefixes = (unicodedata.normalize("NFC", word[:end]) for end in range(1, len(word) + 1))
-            counts = [self._word_counts(p.replace("Σ", "σ").lower())[-1] for p in prefixes]
-        table = bytes([count - before & 255 for before, count in zip([0, *counts], counts, strict=False)])
+            counts = [count_at(table, len(table)) for table in (self._word_table(p.replace("Σ", "σ").lower()) for p in prefixes)]
+            table = bytes([count - before & 255 for before, count in zip([0, *counts], counts, strict=False)])
         if len(self) > KEPT_WORDS:
             self.clear()
         self[word] = table

@@ -186,6 +186,16 @@ def test_token_tables_match_the_library(docs):
         assert row["budget_chars"] == len(text) or token_counts.library_count(library, text[:row["budget_chars"] + 1]) > 1000
 
 
+def test_tables_in_use_outlast_rare_ones():
+    recent = token_counts.Recent(10)
+    for i in range(100):
+        recent.put(f"rare{i}", i)
+        assert recent.get("frequent") == (True if i else None)
+        if not i:
+            recent.put("frequent", True)
+    assert len(recent.new) <= 10 and len(recent.old) <= 10 and recent.get("rare0") is None
+
+
 def test_packing_is_a_round_trip(docs):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
