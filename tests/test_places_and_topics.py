@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 import unicodedata
 
 import model
+import numpy as np
+import pyarrow as pa
 from landed import read_rows
+from pyspark.sql import functions as F
 
+from postflow.operators import topics as T
 from postflow.operators.places import resolve_locations
 from postflow.operators.topics import post_topics
 from postflow.plans import insights as I
@@ -79,3 +84,34 @@ def test_topics_keep_subjects_apart(spark):
     for row in found:
         assert row.name == ", ".join(row.words[:3]) and (int(row.example_post_id) % 3 > 0) == (subjects[row.topic] == {"ship"})
     assert post_topics(spark.createDataFrame([], "post_id string, text string")).count() == 0
+
+
+def test_topics_read_each_text_once(spark):
+    """However many steps the topics take, a post's text is split into words once."""
+    read = spark.sparkContext.accumulator(0)
+
+    def text_of(n):
+        read.add(1)
+        return " ".join(f"{'ship' if n % 3 else 'bread'}{(n + k) % 59}" for k in range(5))
+
+    posts = spark.range(300).select(F.col("id").cast("string").alias("post_id"), F.udf(text_of, "string").asNondeterministic()("id").alias("text"))
+    assert sum(row.posts for row in post_topics(posts, topics=2).collect()) == 300
+    assert read.value == 300
+
+
+def test_topics_of_single_posts():
+    """Each of the posts worked on together ends where its own words hold its topic weights in place."""
+    def digamma(x):
+        return (math.lgamma(x * 1.0001) - math.lgamma(x * 0.9999)) / (x * 0.0002)
+
+    dice = np.random.default_rng(5)
+    typical, prior = T._typical_of(dice.gamma(0.3, 50, (200, 4)) + 0.25), np.full(4, 0.25)
+    posts = [sorted(dice.choice(200, size, replace=False).tolist()) for size in (1, 2, 3, 9, 10, 11, 60, 150) for _ in range(5)]
+    seen = set()
+    for places, _, _, weights in T._settled(pa.array(posts, pa.list_(pa.int32())), typical, prior):
+        for place, found in zip(places, weights, strict=True):
+            rows, shares = typical[posts[place]].astype(float), np.exp([digamma(float(x)) for x in found])
+            then = prior + shares * (rows / (rows @ shares)[:, None]).sum(axis=0)
+            assert np.abs(then - found).mean() < 1.1 * T.SETTLED
+            seen.add(int(place))
+    assert seen == set(range(len(posts)))
